@@ -44,3 +44,38 @@ def run_cli(jobs: dict, argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = get_session(f"galette-{args.job}")
     jobs[args.job](spark, args.tables, args.out)
+
+
+# DuckDB SQL, the WITH-clause body shared by the oracles of record queries:
+# sidecars 'datas/<image_id>.json' with their JSON-object test (docs), the
+# parsed records (recs), and their normalised tags (tags).
+SIDECAR_RECORDS_SQL = """
+docs AS (
+  SELECT substr(path, 7, length(path) - 11) AS image_id, path, text,
+         coalesce(CASE WHEN json_valid(text) THEN json_type(text::JSON) = 'OBJECT' END, false) AS is_object
+  FROM sidecars
+  WHERE starts_with(path, 'datas/') AND suffix(path, '.json') AND length(path) >= 11
+),
+recs AS (
+  SELECT image_id, (CASE WHEN is_object THEN text END)::JSON AS j FROM docs WHERE is_object
+),
+tags AS (
+  SELECT r.image_id, e.key AS tag, CAST(e.value AS BIGINT) AS n
+  FROM recs r, json_each(r.j, '$.tags') e
+  WHERE json_type(r.j, '$.tags') = 'OBJECT'
+  UNION
+  SELECT r.image_id, e.value ->> '$' AS tag, 0 AS n
+  FROM recs r, json_each(r.j, '$.tags') e
+  WHERE json_type(r.j, '$.tags') = 'ARRAY' AND e.type <> 'NULL'
+)"""
+
+# DuckDB SQL: favourites, per (user, image) ticked among the rows at the latest selected_at.
+FAVORITES_SQL = """
+fav AS (
+  SELECT s.user_id, s.image_id
+  FROM selections s
+  JOIN (SELECT user_id, image_id, max(selected_at) AS t FROM selections GROUP BY user_id, image_id) m
+    ON s.user_id = m.user_id AND s.image_id = m.image_id AND s.selected_at = m.t
+  GROUP BY s.user_id, s.image_id
+  HAVING bool_or(coalesce(s.selected, false))
+)"""

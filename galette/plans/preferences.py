@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galette.operators import favorites as fv
-from galette.plans.common import job_output, records, run_cli, table, write_table
+from galette.plans.common import (
+    FAVORITES_SQL,
+    SIDECAR_RECORDS_SQL,
+    job_output,
+    records,
+    run_cli,
+    table,
+    write_table,
+)
 
 
 def select_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +74,57 @@ JOBS = {"user_preference_profiles": run_user_preference_profiles}
 
 if __name__ == "__main__":
     run_cli(JOBS)
+
+
+# DuckDB SQL stating each query's result over the input tables.
+
+SELECT_FAVORITES_SQL = "WITH " + FAVORITES_SQL + "\nSELECT user_id, image_id FROM fav"
+
+_FAV_RECORDS = "WITH " + SIDECAR_RECORDS_SQL + ",\n" + FAVORITES_SQL + """,
+fr AS (SELECT f.user_id, f.image_id, r.j FROM fav f JOIN recs r ON f.image_id = r.image_id)
+"""
+
+FAVORITE_ORIENTATION_COUNTS_SQL = _FAV_RECORDS + """
+SELECT user_id, j ->> '$.metadata.orientation' AS orientation, count(*) AS n
+FROM fr WHERE j ->> '$.metadata.orientation' IS NOT NULL GROUP BY 1, 2
+"""
+
+FAVORITE_ORIENTATION_SHARE_SQL = _FAV_RECORDS + """,
+c AS (SELECT user_id, j ->> '$.metadata.orientation' AS orientation, count(*) AS n
+      FROM fr WHERE j ->> '$.metadata.orientation' IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, sum(n) OVER (PARTITION BY user_id) AS total FROM c),
+q AS (SELECT *, (1000 * n) // total AS q0, (1000 * n) % total AS r FROM t)
+SELECT user_id, upper(substr(orientation, 1, 1)) || lower(substr(orientation, 2)) AS label, n,
+       (q0 + CASE WHEN 2 * r > total OR (2 * r = total AND q0 % 2 = 1) THEN 1 ELSE 0 END) / 10.0 AS pct
+FROM q
+"""
+
+_FAV_COLORS = _FAV_RECORDS + """,
+c AS (SELECT fr.user_id, e.value ->> '$' AS color FROM fr, json_each(fr.j, '$.metadata.dominant_colors') e
+      WHERE json_type(fr.j, '$.metadata.dominant_colors') = 'ARRAY' AND e.type <> 'NULL'),
+cc AS (SELECT user_id, color, count(*) AS n FROM c GROUP BY 1, 2)
+"""
+
+FAVORITE_COLOR_COUNTS_SQL = _FAV_COLORS + "SELECT user_id, color, n FROM cc"
+
+TOP_FAVORITE_COLORS_SQL = _FAV_COLORS + """
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n DESC, color) AS INTEGER) AS rank, color, n
+FROM cc QUALIFY rank <= 3
+"""
+
+_FAV_TAGS = _FAV_RECORDS + """,
+ft AS (SELECT DISTINCT f.user_id, f.image_id, t.tag FROM fr f JOIN tags t ON f.image_id = t.image_id),
+c AS (SELECT user_id, tag, count(*) AS n FROM ft GROUP BY 1, 2)
+"""
+
+FAVORITE_TAG_COUNTS_SQL = _FAV_TAGS + "SELECT user_id, tag, n FROM c"
+
+TOP_FAVORITE_TAGS_SQL = _FAV_TAGS + """
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n DESC, tag) AS INTEGER) AS rank, tag, n
+FROM c QUALIFY rank <= 3
+"""
+
+FAVORITE_CAMERA_MODEL_COUNTS_SQL = _FAV_RECORDS + """
+SELECT user_id, j ->> '$.exif."Image Model"' AS model, count(*) AS n
+FROM fr WHERE coalesce(j ->> '$.exif."Image Model"', '') <> '' GROUP BY 1, 2
+"""
