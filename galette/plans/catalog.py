@@ -86,3 +86,85 @@ JOBS = {"build_catalog": run_build_catalog}
 
 if __name__ == "__main__":
     run_cli(JOBS)
+
+
+# DuckDB SQL stating each query's result over the input tables.
+_MEMBERS = """
+WITH RECURSIVE classes(item) AS (
+  SELECT 'Q8950000000'
+  UNION
+  SELECT t.subject FROM kg_triples t JOIN classes c ON t.object = c.item WHERE t.predicate = 'P279'
+),
+members(item) AS (
+  SELECT item FROM classes
+  UNION
+  SELECT t.subject FROM kg_triples t JOIN members m ON t.object = m.item WHERE t.predicate = 'P31'
+)"""
+
+_CANDIDATES = _MEMBERS + """,
+candidates AS (
+  SELECT DISTINCT m.item, i.object AS image_url, c.object AS country
+  FROM members m
+  JOIN kg_triples i ON i.subject = m.item AND i.predicate = 'P18'
+  JOIN kg_triples c ON c.subject = m.item AND c.predicate = 'P495'
+),
+en AS (SELECT entity, min(label) AS label FROM entity_labels WHERE lang = 'en' GROUP BY entity),
+labelled AS (
+  SELECT k.item, coalesce(a.label, k.item) AS item_label, k.image_url, k.country,
+         coalesce(b.label, k.country) AS country_label
+  FROM candidates k LEFT JOIN en a ON a.entity = k.item LEFT JOIN en b ON b.entity = k.country
+)"""
+
+CLASS_MEMBERS_SQL = _MEMBERS + "\nSELECT item FROM members"
+
+CATALOG_CANDIDATES_SQL = _CANDIDATES + "\nSELECT item, image_url, country FROM candidates"
+
+ATTACH_LABELS_SQL = _CANDIDATES + "\nSELECT item, item_label, image_url, country, country_label FROM labelled"
+
+BUILD_CATALOG_SQL = _CANDIDATES + "\nSELECT DISTINCT item, item_label, image_url, country, country_label FROM labelled"
+
+LIMIT_CATALOG_SQL = _CANDIDATES + """
+SELECT CAST(row_number() OVER (ORDER BY item, item_label, image_url, country, country_label) AS INTEGER) AS rank,
+       item, item_label, image_url, country, country_label
+FROM (SELECT DISTINCT * FROM labelled) QUALIFY rank <= 10
+"""
+
+LABEL_COVERAGE_SQL = _MEMBERS + """,
+entities AS (
+  SELECT DISTINCT item AS entity, 'item' AS kind FROM members
+  UNION
+  SELECT DISTINCT t.object, 'country' FROM kg_triples t JOIN members m ON t.subject = m.item
+  WHERE t.predicate = 'P495'
+),
+langs AS (SELECT DISTINCT lang FROM entity_labels),
+pairs AS (SELECT DISTINCT entity, lang FROM entity_labels),
+totals AS (SELECT kind, count(*) AS total FROM entities GROUP BY kind),
+lab AS (SELECT e.kind, p.lang, count(*) AS labelled FROM entities e JOIN pairs p USING (entity) GROUP BY 1, 2)
+SELECT t.kind, l.lang, coalesce(lab.labelled, 0) AS labelled, t.total, t.total - coalesce(lab.labelled, 0) AS unlabelled
+FROM totals t CROSS JOIN langs l LEFT JOIN lab ON lab.kind = t.kind AND lab.lang = l.lang
+"""
+
+_BINDINGS = """
+WITH docs AS (
+  SELECT result_id, saved_at, CASE WHEN json_valid(body) THEN body END::JSON AS j FROM query_results
+),
+b AS (
+  SELECT d.result_id, d.saved_at, CAST(e.key AS INTEGER) AS pos, e.value AS v
+  FROM docs d, json_each(d.j, '$.results.bindings') e
+  WHERE json_type(d.j, '$.results.bindings') = 'ARRAY'
+),
+rows AS (
+  SELECT result_id, saved_at, pos,
+         v ->> '$.patisserie.value' AS item, v ->> '$.patisserieLabel.value' AS item_label,
+         v ->> '$.image.value' AS image_url, v ->> '$.country.value' AS country,
+         v ->> '$.countryLabel.value' AS country_label
+  FROM b
+)"""
+
+READ_BINDINGS_SQL = _BINDINGS + """
+SELECT result_id, pos, item, item_label, image_url, country, country_label FROM rows
+"""
+
+DISTINCT_CATALOG_SQL = _BINDINGS + """
+SELECT DISTINCT item, item_label, image_url, country, country_label FROM rows
+"""

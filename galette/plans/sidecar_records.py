@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galette.functions import records as rec
 from galette.operators import reports as rp
-from galette.plans.common import job_output, records, run_cli, table, write_table
+from galette.plans.common import SIDECAR_RECORDS_SQL, job_output, records, run_cli, table, write_table
 from galette.sources import files as fw
 from galette.sources import sidecars as sc
 
@@ -85,3 +85,34 @@ JOBS = {"import_sidecars": run_import_sidecars, "write_sidecars": run_write_side
 
 if __name__ == "__main__":
     run_cli(JOBS)
+
+
+# DuckDB SQL stating each query's result over the input tables.
+ORIGIN_COUNTRY_COUNTS_SQL = "WITH " + SIDECAR_RECORDS_SQL + """
+SELECT j ->> '$.metadata.originCountry' AS origin_country, count(*) AS n FROM recs GROUP BY 1
+"""
+
+IMAGE_TAG_FREQUENCIES_SQL = "WITH " + SIDECAR_RECORDS_SQL + """
+SELECT image_id, tag, n AS mentions FROM tags
+"""
+
+ANNOTATION_COVERAGE_SQL = "WITH " + SIDECAR_RECORDS_SQL + """,
+flags AS (
+  SELECT r.image_id,
+         coalesce(json_type(r.j, '$.exif') = 'OBJECT' AND json_array_length(json_keys(r.j, '$.exif')) > 0, false) AS has_exif,
+         r.j ->> '$.metadata.orientation' IS NOT NULL AS has_orientation,
+         coalesce(json_type(r.j, '$.metadata.dominant_colors') = 'ARRAY'
+                  AND json_array_length(r.j, '$.metadata.dominant_colors') = 4
+                  AND (SELECT bool_and(coalesce(regexp_full_match(x, '#[0-9A-Fa-f]{6}'), false))
+                       FROM (SELECT unnest(CAST(r.j -> '$.metadata.dominant_colors' AS VARCHAR[])) AS x)), false) AS has_palette,
+         EXISTS (SELECT 1 FROM tags t WHERE t.image_id = r.image_id) AS has_tags
+  FROM recs r
+)
+SELECT (SELECT count(*) FROM docs) AS n_sidecars,
+       (SELECT count(*) FROM docs WHERE NOT is_object) AS corrupt,
+       count(*) FILTER (WHERE has_exif) AS with_exif,
+       count(*) FILTER (WHERE has_orientation) AS with_orientation,
+       count(*) FILTER (WHERE has_palette) AS with_palette,
+       count(*) FILTER (WHERE has_tags) AS with_tags
+FROM flags
+"""
