@@ -168,3 +168,29 @@ SELECT result_id, pos, item, item_label, image_url, country, country_label FROM
 DISTINCT_CATALOG_SQL = _BINDINGS + """
 SELECT DISTINCT item, item_label, image_url, country, country_label FROM rows
 """
+
+
+# DuckDB: a URL's basename percent-decoded with '+' and stray '%' kept literal.
+# Valid escapes are marked, every other '%' is escaped, then url_decode runs.
+_DECODED_BASENAME = """url_decode(replace(regexp_replace(regexp_replace(
+    replace(regexp_extract({url}, '[^/]*$'), '+', '%2B'),
+    '%([0-9A-Fa-f]{{2}})', chr(1) || '\\1', 'g'), '%', '%25', 'g'), chr(1), '%'))"""
+
+DERIVE_IMAGE_KEYS_SQL = _CANDIDATES + """,
+cat AS (SELECT DISTINCT * FROM labelled),
+named AS (SELECT item, image_url, country, """ + _DECODED_BASENAME.format(url="image_url") + """ AS file_name FROM cat)
+SELECT item, image_url, country, file_name,
+       regexp_replace(file_name, '^(\\.*[^.].*)\\.[^.]*$', '\\1') AS image_id,
+       NOT (strpos(file_name, '/') > 0 OR strpos(file_name, '\\') > 0 OR file_name IN ('.', '..')) AS safe
+FROM named
+"""
+
+LATEST_RECORD_PER_IMAGE_SQL = _BINDINGS + """,
+keyed AS (
+  SELECT *, regexp_replace(""" + _DECODED_BASENAME.format(url="image_url") + """,
+                           '^(\\.*[^.].*)\\.[^.]*$', '\\1') AS image_id
+  FROM rows WHERE image_url IS NOT NULL
+)
+SELECT image_id, item, country_label AS origin_country, result_id AS seq_result_id, pos AS seq_pos
+FROM keyed QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY saved_at DESC, result_id DESC, pos DESC) = 1
+"""
