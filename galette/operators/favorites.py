@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 TOP_K = 3
 
 
-def select_favorites(selections: DataFrame) -> DataFrame:
-    """(user_id, image_id) pairs whose rows at the greatest selected_at include a tick.
+def latest_state_key(selected_at: Column, selected: Column) -> Column:
+    """Orders checkbox rows by time, then ticked over not ticked (null is not ticked).
 
-    The max of (selected_at, ticked) picks the latest time and, among rows at
-    that time, true over false; null counts as not ticked.
+    Packed into one long (2 * microseconds + ticked) so the max is a plain
+    fixed-width hash aggregate that combines map-side.
     """
+    ticked = F.coalesce(selected, F.lit(False)).cast("long")
+    return F.unix_micros(selected_at) * 2 + ticked
+
+
+def select_favorites(selections: DataFrame) -> DataFrame:
+    """(user_id, image_id) pairs whose rows at the greatest selected_at include a tick."""
     state = selections.groupBy("user_id", "image_id").agg(
-        F.max(F.struct("selected_at", F.coalesce("selected", F.lit(False)).alias("ticked"))).alias("s")
+        F.max(latest_state_key(F.col("selected_at"), F.col("selected"))).alias("k")
     )
-    return state.filter(F.col("s.ticked")).select("user_id", "image_id")
+    return state.filter(F.pmod("k", F.lit(2)) == 1).select("user_id", "image_id")
 
 
 def favorite_records(favorites: DataFrame, records_df: DataFrame) -> DataFrame:

@@ -21,19 +21,29 @@ from galette.functions import maps, records
 TOP_IMAGES = 10
 
 
-def dedupe_tag_events(tag_events: DataFrame) -> DataFrame:
-    """One row per event_id (rows sharing an event_id are identical)."""
-    return tag_events.dropDuplicates(["event_id"])
+EVENT_COLUMNS = ["event_id", "user_id", "image_id", "tag", "tagged_at", "received_at"]
 
 
-def submissions(tag_events: DataFrame) -> DataFrame:
-    """Distinct events with a non-null tag."""
-    return dedupe_tag_events(tag_events.filter(F.col("tag").isNotNull()))
+def dedupe_tag_events(tag_events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id.
+
+    Repeated deliveries are exact copies, so the distinct rows of event_id
+    plus any other columns are the deduplicated events.  A distinct is a
+    hash aggregate on its columns; its shuffle is keyed by event_id among
+    them, which spreads evenly however skewed images or users are.
+    """
+    cols = ["event_id", *[c for c in (columns or EVENT_COLUMNS) if c != "event_id"]]
+    return tag_events.select(*cols).distinct()
+
+
+def submissions(tag_events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct events with a non-null tag (only ``columns`` kept, event_id always)."""
+    return dedupe_tag_events(tag_events.filter(F.col("tag").isNotNull()), columns)
 
 
 def count_tag_events(tag_events: DataFrame) -> DataFrame:
     """Submissions per (image_id, verbatim tag)."""
-    return submissions(tag_events).groupBy("image_id", "tag").agg(F.count("*").alias("n"))
+    return submissions(tag_events, ["image_id", "tag"]).groupBy("image_id", "tag").agg(F.count("*").alias("n"))
 
 
 def tag_deltas(counts: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def apply_tag_batch(counts: DataFrame, documents: DataFrame) -> DataFrame:
 
 def collection_tag_counts(tag_events: DataFrame) -> DataFrame:
     """Per tag: submissions, distinct images and distinct users."""
-    return submissions(tag_events).groupBy("tag").agg(
+    return submissions(tag_events, ["user_id", "image_id", "tag"]).groupBy("tag").agg(
         F.count("*").alias("n_events"),
         F.countDistinct("image_id").alias("n_images"),
         F.countDistinct("user_id").alias("n_users"),
@@ -113,7 +123,7 @@ def tag_cooccurrence(tag_events: DataFrame) -> DataFrame:
 
 def top_tagged_images(tag_events: DataFrame, k: int = TOP_IMAGES) -> DataFrame:
     """The k images with most submissions (ties: least image_id), ranked 1..k."""
-    per_image = submissions(tag_events).groupBy("image_id").agg(
+    per_image = submissions(tag_events, ["image_id", "tag"]).groupBy("image_id").agg(
         F.count("*").alias("n"), F.countDistinct("tag").alias("n_tags")
     )
     top = per_image.orderBy(F.desc("n"), "image_id").limit(k)
@@ -123,7 +133,8 @@ def top_tagged_images(tag_events: DataFrame, k: int = TOP_IMAGES) -> DataFrame:
 
 def user_tag_activity(tag_events: DataFrame) -> DataFrame:
     """Per user: submissions (null tags included), images, distinct tags, first and last tagged_at."""
-    return dedupe_tag_events(tag_events).groupBy("user_id").agg(
+    subs = dedupe_tag_events(tag_events, ["user_id", "image_id", "tag", "tagged_at"])
+    return subs.groupBy("user_id").agg(
         F.count("*").alias("n_events"),
         F.countDistinct("image_id").alias("n_images"),
         F.countDistinct("tag").alias("n_tags"),
@@ -135,7 +146,7 @@ def user_tag_activity(tag_events: DataFrame) -> DataFrame:
 def hourly_tag_activity(tag_events: DataFrame) -> DataFrame:
     """Per UTC hour of tagged_at: submissions, users and images."""
     return (
-        submissions(tag_events)
+        submissions(tag_events, ["user_id", "image_id", "tagged_at"])
         .withColumn("hour", F.date_trunc("hour", "tagged_at"))
         .groupBy("hour")
         .agg(
@@ -162,7 +173,7 @@ def approx_heavy_tags(tag_events: DataFrame, phi: float = 0.01) -> DataFrame:
     tag and task; the total N is a scalar subquery.  The counts are exact,
     which is within any error bound of an estimate.
     """
-    subs = submissions(tag_events)
+    subs = submissions(tag_events, ["tag"])
     total = subs.select(F.count("*")).scalar()
     counts = subs.groupBy("tag").agg(F.count("*").alias("n"))
     return counts.filter(F.col("n") >= F.lit(phi) * total).select(
@@ -173,7 +184,7 @@ def approx_heavy_tags(tag_events: DataFrame, phi: float = 0.01) -> DataFrame:
 def approx_arrival_delay_quantiles(tag_events: DataFrame, levels=(0.5, 0.9, 0.99, 0.999),
                                    accuracy: int = 10_000) -> DataFrame:
     """Approximate quantiles of received_at - tagged_at in seconds, one row per level."""
-    delays = dedupe_tag_events(tag_events).select(
+    delays = dedupe_tag_events(tag_events, ["tagged_at", "received_at"]).select(
         ((F.unix_micros("received_at") - F.unix_micros("tagged_at")) / 1e6).alias("delay_s")
     )
     qs = delays.select(

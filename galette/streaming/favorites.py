@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galette import schemas
+from galette.operators.favorites import latest_state_key
 from galette.streaming.common import latest_per_key, read_folder_stream, read_log, run_available, write_log_batch
 
 PAIR_STATE = T.StructType([
@@ -27,10 +28,14 @@ PAIR_STATE = T.StructType([
 def pair_states(selections: DataFrame) -> DataFrame:
     """Streaming latest checkbox state per (user_id, image_id)."""
     latest = selections.groupBy("user_id", "image_id").agg(
-        F.max(F.struct("selected_at", F.coalesce("selected", F.lit(False)).alias("ticked"))).alias("s")
+        F.max(latest_state_key(F.col("selected_at"), F.col("selected"))).alias("k")
+    )
+    return latest.select(
+        "user_id",
+        "image_id",
+        F.timestamp_micros(F.expr("k div 2")).alias("selected_at"),
+        (F.pmod("k", F.lit(2)) == 1).alias("ticked"),
     )
-    return latest.select("user_id", "image_id", F.col("s.selected_at").alias("selected_at"),
-                         F.col("s.ticked").alias("ticked"))
 
 
 def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
