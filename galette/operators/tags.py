@@ -106,18 +106,33 @@ def collection_tag_counts(tag_events: DataFrame) -> DataFrame:
     )
 
 
-def tag_cooccurrence(tag_events: DataFrame) -> DataFrame:
+def tag_cooccurrence(tag_events: DataFrame, tags_per_task: int = 2_000) -> DataFrame:
     """Unordered pairs of different tags carried by the same image, with the number of images.
 
     Events are first reduced to distinct (image_id, tag) carriers, so repeat
-    submissions cost nothing; the pairs of one image are then produced by an
-    equi-join on image_id.  A hot image is one skewed join key, which AQE's
-    skew-join handling splits across tasks.
+    submissions cost nothing, and the pairs of an image come from an
+    equi-join of its carriers on image_id.  An image's pairs grow with the
+    square of its distinct tags, so one image with very many tags would make
+    one huge task from a small input (too small for AQE to call it skewed).
+    Such images are split: an image with n > ``tags_per_task`` distinct tags
+    gets s = ceil(n / tags_per_task) salts; its left-side carriers go to the
+    salt of their tag's hash and its right-side carriers are copied to every
+    salt, so each task pairs at most about ``tags_per_task`` tags with all
+    of the image's tags.  Other images keep one salt and are not copied.
     """
     carriers = tag_events.filter(F.col("tag").isNotNull()).select("image_id", "tag").distinct()
-    a = carriers.select("image_id", F.col("tag").alias("tag_a"))
-    b = carriers.select("image_id", F.col("tag").alias("tag_b"))
-    pairs = a.join(b, "image_id").filter(F.col("tag_a") < F.col("tag_b"))
+    per_image = carriers.groupBy("image_id").agg(F.count("*").alias("n_tags"))
+    salts = per_image.filter(F.col("n_tags") > tags_per_task).select(
+        "image_id", F.ceil(F.col("n_tags") / tags_per_task).cast("int").alias("salts")
+    )
+    salted = carriers.join(salts, "image_id", "left").withColumn("salts", F.coalesce("salts", F.lit(1)))
+    left = salted.select(
+        "image_id", F.pmod(F.xxhash64("tag"), F.col("salts")).cast("int").alias("salt"), F.col("tag").alias("tag_a")
+    )
+    right = salted.select(
+        "image_id", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.col("tag").alias("tag_b")
+    )
+    pairs = left.join(right, ["image_id", "salt"]).filter(F.col("tag_a") < F.col("tag_b"))
     return pairs.groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_images"))
 
 

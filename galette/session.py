@@ -14,8 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Image bytes travel through Arrow batches; keep a batch to a few MB.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Image bytes travel through Arrow batches: bound a batch by bytes, not only rows.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 

@@ -310,3 +310,23 @@ def test_safe_names(spark):
     df = spark.createDataFrame([(n,) for n in ["a.jpg", "../a", "a\\b", ".", "..", "..."]], "n string")
     out = {r.n: r.s for r in df.select("n", paths.is_safe_name(F.col("n")).alias("s")).collect()}
     assert out == {"a.jpg": True, "../a": False, "a\\b": False, ".": False, "..": False, "...": True}
+
+
+def test_cooccurrence_is_the_same_with_split_hot_images(spark):
+    rows = [(i, 1, "hot", f"t{i % 23}") for i in range(200)]
+    rows += [(1000 + i, 2, f"img{i % 5}", f"t{i % 7}") for i in range(60)]
+    rows += [(2000, 3, "hot", None), (2001, 3, "img1", "")]
+    events = _events(spark, rows)
+    split = {(r.tag_a, r.tag_b): r.n_images for r in tg.tag_cooccurrence(events, tags_per_task=4).collect()}
+    whole = {(r.tag_a, r.tag_b): r.n_images for r in tg.tag_cooccurrence(events, tags_per_task=10_000).collect()}
+    carriers = {}
+    for _, _, image, tag in rows:
+        if tag is not None:
+            carriers.setdefault(image, set()).add(tag)
+    brute = {}
+    for tags in carriers.values():
+        for a in tags:
+            for b in tags:
+                if a < b:
+                    brute[(a, b)] = brute.get((a, b), 0) + 1
+    assert split == whole == brute
