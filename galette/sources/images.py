@@ -42,7 +42,9 @@ def folder_files(image_files: DataFrame, with_content: bool = False) -> DataFram
     ]
     if with_content:
         cols.append("content")
-    return image_files.select(*cols).filter(F.col("file_name").isNotNull())
+    # The prefix test is pushed into the Parquet scan.
+    in_folder = image_files.filter(F.col("path").startswith(paths.IMAGE_FOLDER))
+    return in_folder.select(*cols).filter(F.col("file_name").isNotNull())
 
 
 def image_extension_files(image_files: DataFrame, with_content: bool = False) -> DataFrame:

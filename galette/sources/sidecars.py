@@ -32,7 +32,11 @@ def sidecar_documents(sidecars: DataFrame) -> DataFrame:
 
     Columns: image_id, path, text, doc (VARIANT, null when unparsable), is_object.
     """
-    keyed = sidecars.select(paths.sidecar_image_id(F.col("path")).alias("image_id"), "path", "text")
+    # The prefix and suffix tests are pushed into the Parquet scan.
+    in_folder = sidecars.filter(
+        F.col("path").startswith(paths.SIDECAR_FOLDER) & F.col("path").endswith(paths.SIDECAR_SUFFIX)
+    )
+    keyed = in_folder.select(paths.sidecar_image_id(F.col("path")).alias("image_id"), "path", "text")
     keyed = keyed.filter(F.col("image_id").isNotNull())
     doc = records.parse_document(F.col("text"))
     return keyed.select("image_id", "path", "text", doc.alias("doc")).withColumn(
