@@ -15,7 +15,14 @@ from pyspark.sql import types as T
 
 from galette import schemas
 from galette.operators.favorites import latest_state_key
-from galette.streaming.common import latest_per_key, read_folder_stream, read_log, run_available, write_log_batch
+from galette.streaming.common import (
+    latest_per_key,
+    read_folder_stream,
+    read_log,
+    run_available,
+    start_with_partitions,
+    write_log_batch,
+)
 
 PAIR_STATE = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -39,19 +46,19 @@ def pair_states(selections: DataFrame) -> DataFrame:
 
 
 def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+        state_partitions: int | None = None) -> DataFrame:
     """Maintain favourites from the selections folder; returns the current favourites."""
     selections = read_folder_stream(spark, source_dir, schemas.SELECTIONS, max_files_per_trigger)
     log_dir = f"{out_dir}/state_log"
-    query = (
+    writer = (
         pair_states(selections)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda df, batch_id: write_log_batch(df, log_dir, batch_id))
         .trigger(availableNow=True)
-        .start()
     )
-    run_available(query)
+    run_available(start_with_partitions(writer, state_partitions))
     return current_favorites(spark, out_dir)
 
 

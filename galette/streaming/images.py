@@ -26,18 +26,17 @@ def annotations(image_files: DataFrame) -> DataFrame:
 
 
 def run_stream_new_image_annotations(spark: SparkSession, source_dir: str, out_dir: str,
-                                     checkpoint_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                                     checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append annotations of arriving files to ``out_dir``/annotations; returns that table."""
     files = read_folder_stream(spark, source_dir, schemas.IMAGE_FILES, max_files_per_trigger)
     table_dir = f"{out_dir}/annotations"
-    query = (
+    writer = (
         annotations(files)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .option("path", table_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    run_available(query)
+    run_available(writer.start())
     return spark.read.parquet(table_dir)

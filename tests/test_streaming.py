@@ -60,13 +60,13 @@ def test_tag_counts_stream_survives_a_restart(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     half = len(rows) // 2
     _write_files(spark, rows[:half], schemas.TAG_EVENTS, src, 0, 3)
-    stags.run_stream_tag_counts(spark, src, out, ckpt)
+    stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)
     _write_files(spark, rows[half:], schemas.TAG_EVENTS, src, 3, 3)
-    streamed = stags.run_stream_tag_counts(spark, src, out, ckpt)
+    streamed = stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)
     batch = tg.count_tag_events(spark.createDataFrame(rows, schemas.TAG_EVENTS))
     assert _as_counts(streamed) == _as_counts(batch)
     # Running again with nothing new changes nothing.
-    assert _as_counts(stags.run_stream_tag_counts(spark, src, out, ckpt)) == _as_counts(batch)
+    assert _as_counts(stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)) == _as_counts(batch)
 
 
 def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path):
@@ -78,9 +78,9 @@ def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path):
     ], schemas.SIDECARS)
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_files(spark, rows[:200], schemas.TAG_EVENTS, src, 0, 2)
-    stags.run_stream_tag_upsert(spark, src, side, out, ckpt)
+    stags.run_stream_tag_upsert(spark, src, side, out, ckpt, max_files_per_trigger=1)
     _write_files(spark, rows[200:], schemas.TAG_EVENTS, src, 2, 3)
-    streamed = {r.image_id: r for r in stags.run_stream_tag_upsert(spark, src, side, out, ckpt).collect()}
+    streamed = {r.image_id: r for r in stags.run_stream_tag_upsert(spark, src, side, out, ckpt, max_files_per_trigger=1).collect()}
     docs = sc.sidecar_documents(side)
     batch = {r.image_id: r for r in tg.apply_tag_batch(
         tg.count_tag_events(spark.createDataFrame(rows, schemas.TAG_EVENTS)), docs).collect()}
@@ -101,9 +101,9 @@ def test_favourites_stream_ignores_older_submissions(spark, tmp_path):
     ]
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_files(spark, rows[:1] + rows[2:5], schemas.SELECTIONS, src, 0, 2)
-    sfav.run_stream_favorites(spark, src, out, ckpt)
+    sfav.run_stream_favorites(spark, src, out, ckpt, max_files_per_trigger=1)
     _write_files(spark, rows[1:2] + rows[5:], schemas.SELECTIONS, src, 2, 3)
-    streamed = {(r.user_id, r.image_id) for r in sfav.run_stream_favorites(spark, src, out, ckpt).collect()}
+    streamed = {(r.user_id, r.image_id) for r in sfav.run_stream_favorites(spark, src, out, ckpt, max_files_per_trigger=1).collect()}
     batch = {(r.user_id, r.image_id) for r in fv.select_favorites(spark.createDataFrame(rows, schemas.SELECTIONS)).collect()}
     assert streamed == batch == {(1, "a"), (2, "c"), (3, "d")}
 
@@ -112,7 +112,7 @@ def test_hourly_stream_counts_within_the_allowance(spark, tmp_path):
     rows = _tag_rows()
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_files(spark, rows, schemas.TAG_EVENTS, src, 0, 6)
-    streamed = {r.hour: r.n_events for r in stags.run_stream_hourly_tags(spark, src, out, ckpt).collect()}
+    streamed = {r.hour: r.n_events for r in stags.run_stream_hourly_tags(spark, src, out, ckpt, max_files_per_trigger=1).collect()}
     # Bounds: every submission of the hour (upper); those within 2 hours of the
     # greatest tagged_at received before them (lower).
     seen, upper, lower, best = set(), {}, {}, None
@@ -139,9 +139,9 @@ def test_new_image_annotations_once_per_file(spark, tmp_path):
     files = [(p, m, len(c), c) for p, m, _, c in files]
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     _write_files(spark, files[:3], schemas.IMAGE_FILES, src, 0, 2)
-    simg.run_stream_new_image_annotations(spark, src, out, ckpt)
+    simg.run_stream_new_image_annotations(spark, src, out, ckpt, max_files_per_trigger=1)
     _write_files(spark, files[3:], schemas.IMAGE_FILES, src, 2, 2)
-    rows = simg.run_stream_new_image_annotations(spark, src, out, ckpt).collect()
+    rows = simg.run_stream_new_image_annotations(spark, src, out, ckpt, max_files_per_trigger=1).collect()
     assert sorted(r.file_name for r in rows) == [f"f{i}.png" for i in range(6)]
     by_name = {r.file_name: r for r in rows}
     assert by_name["f1.png"].exif == {"Image Model": "Acme X1", "Image Orientation": "1"}
