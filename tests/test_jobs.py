@@ -102,3 +102,23 @@ def test_import_quarantines_corrupt_sidecars(spark, tmp_path):
     write_table(sc.corrupt_sidecars(side), f"{out}/corrupt")
     corrupt = {r.path: r.text for r in spark.read.parquet(f"{out}/corrupt").collect()}
     assert corrupt == {"datas/b.json": "{broken", "datas/c.json": "[]"}
+
+
+def test_live_fetcher_reads_urls_once_and_reports_failures(spark, tmp_path):
+    import gzip as gz
+
+    from galette.operators import acquire as acq_ops
+    from galette.sources import fetch
+
+    plain = tmp_path / "a b.png"
+    plain.write_bytes(b"PNGDATA")
+    packed = tmp_path / "packed.gz"
+    packed.write_bytes(gz.compress(b"zipped"))
+    urls = [plain.as_uri(), plain.as_uri(), (tmp_path / "missing.png").as_uri(), "notaurl"]
+    df = spark.createDataFrame([(u,) for u in urls], "image_url string")
+    responses = fetch.http_fetch(df, partitions=2, timeout=5)
+    assert responses.count() == 3
+    out = {r.image_url: (r.status, r.content, r.error) for r in acq_ops.live_outcomes(responses).collect()}
+    assert out[plain.as_uri()] == (200, b"PNGDATA", None)
+    assert out[(tmp_path / "missing.png").as_uri()][2] == "not_fetched"
+    assert out["notaurl"][2] == "not_fetched"
