@@ -64,19 +64,22 @@ def color_histogram(records_df: DataFrame, bins: int = C.HISTOGRAM_BINS) -> Data
     rgb = palette_rgb(records_df).select(C.rgb_to_hex("r", "g", "b").alias("color"), "r", "g", "b")
     values = rgb.select("color", F.explode(F.array("r", "g", "b")).alias("v"))
     bounds = values.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    lo, hi = bounds["lo"], bounds["hi"]
+    # The subquery is bound once as a column; later expressions read the column.
+    staged = values.withColumn("b", bounds)
+    lo, hi = F.col("b.lo"), F.col("b.hi")
     same = lo == hi
     width = F.when(same, F.lit(1.0)).otherwise((hi - lo).cast("double"))
     lo0 = F.when(same, lo - 0.5).otherwise(lo.cast("double"))
     bin_ = F.when(same, F.lit(bins // 2)).otherwise(
         F.least(F.floor(((F.col("v") - lo) * bins) / (hi - lo)).cast("int"), F.lit(bins - 1))
     )
-    counted = values.groupBy("color", bin_.alias("bin")).agg(F.count("*").alias("n"))
+    binned = staged.select("color", bin_.cast("int").alias("bin"), lo0.alias("lo0"), width.alias("width"))
+    counted = binned.groupBy("color", "bin", "lo0", "width").agg(F.count("*").alias("n"))
     return counted.select(
         "color",
-        F.col("bin").cast("int").alias("bin"),
-        (lo0 + F.col("bin") * width / bins).alias("lo"),
-        (lo0 + (F.col("bin") + 1) * width / bins).alias("hi"),
+        "bin",
+        (F.col("lo0") + F.col("bin") * F.col("width") / bins).alias("lo"),
+        (F.col("lo0") + (F.col("bin") + 1) * F.col("width") / bins).alias("hi"),
         "n",
     )
 

@@ -190,9 +190,9 @@ def approx_heavy_tags(tag_events: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     subs = submissions(tag_events, ["tag"])
     total = subs.select(F.count("*")).scalar()
-    counts = subs.groupBy("tag").agg(F.count("*").alias("n"))
-    return counts.filter(F.col("n") >= F.lit(phi) * total).select(
-        "tag", "n", (F.col("n") / total).alias("share")
+    counts = subs.groupBy("tag").agg(F.count("*").alias("n")).withColumn("total", total)
+    return counts.filter(F.col("n") >= F.lit(phi) * F.col("total")).select(
+        "tag", "n", (F.col("n") / F.col("total")).alias("share")
     )
 
 
