@@ -1,0 +1,67 @@
+"""PNG decoding agrees with the JVM's decoder (Spark's image source) on every filter type.
+
+The test files are written to a temporary folder and read back both ways.
+One file is written by the JVM's own PNG writer in interlaced (Adam7) mode,
+so neither the filters nor the interlacing depend on code of this library.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from galette.functions.png import decode_png
+from tests.images import png_bytes
+
+RNG = np.random.default_rng(11)
+
+
+def _jvm_rgb(spark, folder):
+    rows = spark.read.format("image").load(str(folder)).select("image.*").collect()
+    out = {}
+    for r in rows:
+        name = r.origin.rsplit("/", 1)[-1]
+        arr = np.frombuffer(bytes(r.data), dtype=np.uint8).reshape(r.height, r.width, r.nChannels)
+        if r.nChannels >= 3:
+            arr = arr[..., [2, 1, 0] + ([3] if r.nChannels == 4 else [])]  # BGR(A) to RGB(A)
+        out[name] = arr
+    return out
+
+
+@pytest.mark.parametrize("filter_type", [0, 1, 2, 3, 4])
+def test_filters_match_the_jvm_decoder(spark, tmp_path, filter_type):
+    images = {
+        "rgb.png": RNG.integers(0, 256, size=(13, 17, 3), dtype=np.uint8),
+        "rgba.png": RNG.integers(0, 256, size=(9, 6, 4), dtype=np.uint8),
+    }
+    for name, px in images.items():
+        (tmp_path / name).write_bytes(png_bytes(px, filter_type=filter_type))
+    jvm = _jvm_rgb(spark, tmp_path)
+    for name, px in images.items():
+        ours = decode_png((tmp_path / name).read_bytes())
+        assert np.array_equal(ours.pixels, jvm[name])
+        assert np.array_equal(ours.pixels, px)
+
+
+def test_jvm_written_interlaced_png(spark, tmp_path):
+    jvm = spark.sparkContext._jvm
+    w, h = 21, 14
+    image = jvm.java.awt.image.BufferedImage(w, h, jvm.java.awt.image.BufferedImage.TYPE_INT_RGB)
+    px = RNG.integers(0, 256, size=(h, w, 3), dtype=np.uint8)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in px[y, x])
+            image.setRGB(x, y, (r << 16) | (g << 8) | b)
+    writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("png").next()
+    param = writer.getDefaultWriteParam()
+    param.setProgressiveMode(jvm.javax.imageio.ImageWriteParam.MODE_DEFAULT)
+    path = tmp_path / "interlaced.png"
+    stream = jvm.javax.imageio.ImageIO.createImageOutputStream(jvm.java.io.File(str(path)))
+    writer.setOutput(stream)
+    writer.write(None, jvm.javax.imageio.IIOImage(image, None, None), param)
+    stream.close()
+    data = path.read_bytes()
+    assert data[28] == 1  # the interlace byte of the header
+    ours = decode_png(data)
+    assert (ours.width, ours.height, ours.n_channels) == (w, h, 3)
+    assert np.array_equal(ours.pixels, px)
