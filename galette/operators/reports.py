@@ -9,6 +9,14 @@ from galette.functions import colors as C
 from galette.functions import records
 
 CAMERA_MODEL_KEY = "Image Model"
+
+# The 16 basic colour keywords of HTML 4 / CSS 2, with their RGB values.
+BASIC_COLOR_NAMES = [
+    ("black", 0, 0, 0), ("silver", 192, 192, 192), ("gray", 128, 128, 128), ("white", 255, 255, 255),
+    ("maroon", 128, 0, 0), ("red", 255, 0, 0), ("purple", 128, 0, 128), ("fuchsia", 255, 0, 255),
+    ("green", 0, 128, 0), ("lime", 0, 255, 0), ("olive", 128, 128, 0), ("yellow", 255, 255, 0),
+    ("navy", 0, 0, 128), ("blue", 0, 0, 255), ("teal", 0, 128, 128), ("aqua", 0, 255, 255),
+]
 DATE_TIME_KEY = "Image DateTime"
 
 
@@ -84,6 +92,26 @@ def color_histogram(records_df: DataFrame, bins: int = C.HISTOGRAM_BINS) -> Data
     )
 
 
+def nearest_color_name(r, g, b, names=BASIC_COLOR_NAMES):
+    """Name of the nearest colour of ``names`` by squared RGB distance; ties to the least name.
+
+    The table is a fixed literal, so this is a column expression: no join
+    and nothing broadcast.
+    """
+    candidates = [
+        F.struct(((r - cr) * (r - cr) + (g - cg) * (g - cg) + (b - cb) * (b - cb)).alias("d"), F.lit(name).alias("name"))
+        for name, cr, cg, cb in names
+    ]
+    return F.array_min(F.array(*candidates))["name"]
+
+
+def color_name_tags(records_df: DataFrame) -> DataFrame:
+    """Automatic colour tags: per image, how many stored palette colours are nearest each basic colour name."""
+    rgb = palette_rgb(records_df)
+    named = rgb.select("image_id", nearest_color_name(F.col("r"), F.col("g"), F.col("b")).alias("tag"))
+    return named.groupBy("image_id", "tag").agg(F.count("*").alias("n"))
+
+
 def images_per_year(records_df: DataFrame) -> DataFrame:
     """Records per year of the stored EXIF date ('YYYY:MM:DD HH:MM:SS'), null when absent or malformed."""
     dt = F.try_element_at("exif", F.lit(DATE_TIME_KEY))

@@ -330,3 +330,9 @@ def test_cooccurrence_is_the_same_with_split_hot_images(spark):
                 if a < b:
                     brute[(a, b)] = brute.get((a, b), 0) + 1
     assert split == whole == brute
+
+
+def test_colour_names_of_a_palette(spark):
+    side = sidecars_df(spark, [("datas/a.json", '{"metadata": {"dominant_colors": ["#fe0101", "#010101", "#7f7f7f", "#F00000"]}}')])
+    tags = {(r.tag, r.n) for r in rp.color_name_tags(sc.read_sidecars(side)).collect()}
+    assert tags == {("red", 2), ("black", 1), ("gray", 1)}
