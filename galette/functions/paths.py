@@ -47,6 +47,7 @@ def is_safe_name(name: Column) -> Column:
 
 
 def has_image_extension(name: Column) -> Column:
+    """Lower-cased name ends with .png, .jpg or .jpeg."""
     lowered = F.lower(name)
     cond = None
     for ext in IMAGE_EXTENSIONS:

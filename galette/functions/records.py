@@ -57,14 +57,17 @@ def record_fields(doc: Column) -> dict[str, Column]:
 
 
 def record_columns(doc: Column) -> list[Column]:
+    """The five record fields of a parsed sidecar, as named columns."""
     return [c.alias(name) for name, c in record_fields(doc).items()]
 
 
 def empty_exif() -> Column:
+    """An empty EXIF map."""
     return F.create_map().cast(schemas.EXIF_MAP)
 
 
 def empty_tags() -> Column:
+    """An empty tag-count map."""
     return F.create_map().cast(schemas.TAG_MAP)
 
 

@@ -44,6 +44,7 @@ def favorite_records(favorites: DataFrame, records_df: DataFrame) -> DataFrame:
 
 
 def orientation_counts(fav: DataFrame) -> DataFrame:
+    """Favourites per user and non-null orientation."""
     return (
         fav.filter(F.col("orientation").isNotNull())
         .groupBy("user_id", "orientation")
@@ -98,6 +99,7 @@ def tag_counts(fav: DataFrame) -> DataFrame:
 
 
 def camera_model_counts(fav: DataFrame) -> DataFrame:
+    """Favourites per user and camera model (missing and empty left out)."""
     model = F.try_element_at("exif", F.lit("Image Model"))
     return (
         fav.select("user_id", model.alias("model"))

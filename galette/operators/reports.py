@@ -26,6 +26,7 @@ def image_tag_frequencies(records_df: DataFrame) -> DataFrame:
 
 
 def orientation_counts(records_df: DataFrame) -> DataFrame:
+    """Records per non-null orientation."""
     return (
         records_df.filter(F.col("orientation").isNotNull())
         .groupBy("orientation")
@@ -34,6 +35,7 @@ def orientation_counts(records_df: DataFrame) -> DataFrame:
 
 
 def origin_country_counts(records_df: DataFrame) -> DataFrame:
+    """Records per stored country of origin, null included."""
     return records_df.groupBy("origin_country").agg(F.count("*").alias("n"))
 
 
@@ -46,6 +48,7 @@ def camera_models(records_df: DataFrame) -> DataFrame:
 
 
 def camera_model_counts(records_df: DataFrame) -> DataFrame:
+    """Records per camera model."""
     return camera_models(records_df).groupBy("model").agg(F.count("*").alias("n"))
 
 

@@ -42,6 +42,7 @@ def run_build_catalog(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog job, into a fresh folder under the checkpoint folder."""
     return run_build_catalog(spark, tables_dir, job_output(spark, "build_catalog"))
 
 
@@ -69,6 +70,7 @@ def read_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unparsable_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """result_id of every saved result document that is not JSON."""
     return bd.unparsable_results(table(spark, tables_dir, "query_results"))
 
 

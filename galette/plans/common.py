@@ -12,6 +12,7 @@ from galette.sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table, read with its declared schema."""
     return read_table(spark, tables_dir, name)
 
 

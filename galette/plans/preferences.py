@@ -26,34 +26,42 @@ def _fav(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def favorite_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored record of every favourite of every user."""
     return _fav(spark, tables_dir)
 
 
 def favorite_orientation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's favourites per orientation."""
     return fv.orientation_counts(_fav(spark, tables_dir))
 
 
 def favorite_orientation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each orientation among a user's favourites, labelled, as a percentage."""
     return fv.orientation_share(_fav(spark, tables_dir))
 
 
 def favorite_color_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each stored colour in the palettes of a user's favourites."""
     return fv.color_counts(_fav(spark, tables_dir))
 
 
 def favorite_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of a user's favourites carrying each tag."""
     return fv.tag_counts(_fav(spark, tables_dir))
 
 
 def favorite_camera_model_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of a user's favourites per camera model."""
     return fv.camera_model_counts(_fav(spark, tables_dir))
 
 
 def top_favorite_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three most frequent favourite colours."""
     return fv.top_k(fv.color_counts(_fav(spark, tables_dir)), "color")
 
 
 def top_favorite_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's three most frequent tags among favourites."""
     return fv.top_k(fv.tag_counts(_fav(spark, tables_dir)), "tag")
 
 
@@ -67,6 +75,7 @@ def run_user_preference_profiles(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def user_preference_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preference profile job, into a fresh folder under the checkpoint folder."""
     return run_user_preference_profiles(spark, tables_dir, job_output(spark, "user_preference_profiles"))
 
 

@@ -67,4 +67,5 @@ def local_path(path: str) -> str:
 
 
 def ensure_dir(path: str) -> None:
+    """Create a local folder and its parents if missing."""
     os.makedirs(local_path(path), exist_ok=True)

@@ -49,6 +49,7 @@ def read_bindings(query_results: DataFrame) -> DataFrame:
 
 
 def distinct_catalog(bindings: DataFrame) -> DataFrame:
+    """Distinct five-column catalog rows of the bindings."""
     return bindings.select(*VARIABLES.values()).distinct()
 
 

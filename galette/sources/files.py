@@ -40,6 +40,7 @@ def _filesystem(folder: str):
 
 
 def paths_local(folder: str) -> str:
+    """A local path without its file: scheme."""
     if folder.startswith("file:"):
         return folder[len("file:"):]
     return folder

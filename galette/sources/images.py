@@ -54,10 +54,12 @@ def image_extension_files(image_files: DataFrame, with_content: bool = False) ->
 
 
 def scan_images(image_files: DataFrame) -> DataFrame:
+    """One row per file of the image folder: name, image id, size, time."""
     return folder_files(image_files).select("file_name", "image_id", "length", "modification_time")
 
 
 def filter_image_files(image_files: DataFrame) -> DataFrame:
+    """Folder files with an image extension, content not inspected."""
     return image_extension_files(image_files).select("file_name", "image_id", "length")
 
 

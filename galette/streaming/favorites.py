@@ -63,5 +63,6 @@ def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, che
 
 
 def current_favorites(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Pairs whose latest logged state is ticked."""
     states = latest_per_key(read_log(spark, f"{out_dir}/state_log", PAIR_STATE), ["user_id", "image_id"])
     return states.filter("ticked").select("user_id", "image_id")
