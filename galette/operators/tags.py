@@ -172,12 +172,23 @@ def hourly_tag_activity(tag_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_taggers_per_image(tag_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per image (HyperLogLog++; repeats and tag case do not matter)."""
+def approx_taggers_per_image(tag_events: DataFrame) -> DataFrame:
+    """Number of distinct users who tagged each image (rows with a non-null tag).
+
+    Counted exactly, with a two-phase distinct aggregate: distinct
+    (image_id, user_id) pairs are combined map-side and shuffled by the
+    pair, so a hot image is spread over all tasks, then counted per image.
+    A HyperLogLog sketch (``approx_count_distinct``) is not used: Spark's
+    has no sparse mode, so images with few taggers would be off by more
+    than one, and its fixed buffer per image and task outweighs the few
+    pairs of the long tail of rarely tagged images.
+    """
     return (
         tag_events.filter(F.col("tag").isNotNull())
+        .select("image_id", "user_id")
+        .distinct()
         .groupBy("image_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("taggers"))
+        .agg(F.count("*").alias("taggers"))
     )
 
 
