@@ -42,7 +42,7 @@ def run_build_catalog(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog job, into a fresh folder under the checkpoint folder."""
+    """Catalog job: the distinct labelled catalog from the graph, written as a table."""
     return run_build_catalog(spark, tables_dir, job_output(spark, "build_catalog"))
 
 

@@ -75,7 +75,7 @@ def run_user_preference_profiles(spark: SparkSession, tables_dir: str, out_dir:
 
 
 def user_preference_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preference profile job, into a fresh folder under the checkpoint folder."""
+    """Preference job: one profile per user (favourites, top orientation, colours, tags), written as a table."""
     return run_user_preference_profiles(spark, tables_dir, job_output(spark, "user_preference_profiles"))
 
 

@@ -42,7 +42,7 @@ def run_import_sidecars(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 
 def import_sidecars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sidecar import job, into a fresh folder under the checkpoint folder."""
+    """Import job: every sidecar as a typed record with status; corrupt sidecars quarantined."""
     return run_import_sidecars(spark, tables_dir, job_output(spark, "import_sidecars"))
 
 
@@ -64,7 +64,7 @@ def run_write_sidecars(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 
 
 def write_sidecars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sidecar export job, into a fresh folder under the checkpoint folder."""
+    """Export job: every record written back as a sidecar JSON file."""
     return run_write_sidecars(spark, tables_dir, job_output(spark, "write_sidecars"))
 
 
