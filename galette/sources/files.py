@@ -70,9 +70,16 @@ def write_files(df: DataFrame, folder: str, relative_prefix: str = "") -> DataFr
             rows = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 safe = not ("/" in name or "\\" in name or name in (".", ".."))
+                written = False
                 if safe and content is not None:
                     data = bytes(content)
-                    _write_one(fs_, root_, name, data)
+                    try:
+                        _write_one(fs_, root_, name, data)
+                        written = True
+                    except OSError:
+                        # A name the file system refuses (too long, reserved) is reported, not fatal.
+                        written = False
+                if written:
                     rows.append((name, relative_prefix + name, len(data), hashlib.sha256(data).hexdigest(), True))
                 else:
                     rows.append((name, relative_prefix + name, None, None, False))

@@ -122,3 +122,9 @@ def test_live_fetcher_reads_urls_once_and_reports_failures(spark, tmp_path):
     assert out[plain.as_uri()] == (200, b"PNGDATA", None)
     assert out[(tmp_path / "missing.png").as_uri()][2] == "not_fetched"
     assert out["notaurl"][2] == "not_fetched"
+
+
+def test_a_name_the_file_system_refuses_is_reported(spark, tmp_path):
+    df = spark.createDataFrame([("x" * 300 + ".png", b"abc"), ("ok.png", b"abc")], "file_name string, content binary")
+    report = {r.file_name: r.written for r in fw.write_files(df, str(tmp_path / "out")).collect()}
+    assert report == {"x" * 300 + ".png": False, "ok.png": True}
