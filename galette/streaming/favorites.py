@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from galette import schemas
 from galette.operators.favorites import latest_state_key
 from galette.streaming.common import (
-    latest_per_key,
+    current_table,
     read_folder_stream,
-    read_log,
     run_available,
     start_with_partitions,
     write_log_batch,
@@ -46,8 +45,8 @@ def pair_states(selections: DataFrame) -> DataFrame:
 
 
 def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = None,
-        state_partitions: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, state_partitions: int | None = None,
+                         compact_after: int | None = 100) -> DataFrame:
     """Maintain favourites from the selections folder; returns the current favourites."""
     selections = read_folder_stream(spark, source_dir, schemas.SELECTIONS, max_files_per_trigger)
     log_dir = f"{out_dir}/state_log"
@@ -59,10 +58,10 @@ def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, che
         .trigger(availableNow=True)
     )
     run_available(start_with_partitions(writer, state_partitions))
-    return current_favorites(spark, out_dir)
+    return current_favorites(spark, out_dir, compact_after)
 
 
-def current_favorites(spark: SparkSession, out_dir: str) -> DataFrame:
+def current_favorites(spark: SparkSession, out_dir: str, compact_after: int | None = None) -> DataFrame:
     """Pairs whose latest logged state is ticked."""
-    states = latest_per_key(read_log(spark, f"{out_dir}/state_log", PAIR_STATE), ["user_id", "image_id"])
+    states = current_table(spark, f"{out_dir}/state_log", PAIR_STATE, ["user_id", "image_id"], compact_after)
     return states.filter("ticked").select("user_id", "image_id")

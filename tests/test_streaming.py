@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 import numpy as np
+import pytest
 
 from galette import schemas
 from galette.operators import favorites as fv
@@ -55,21 +56,26 @@ def _as_counts(df):
     return sorted((r.image_id, r.tag, r.n) for r in df.collect())
 
 
-def test_tag_counts_stream_survives_a_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [None, 1])
+def test_tag_counts_stream_survives_a_restart(spark, tmp_path, compact_after):
     rows = _tag_rows()
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     half = len(rows) // 2
+    opts = {"max_files_per_trigger": 1, "compact_after": compact_after}
     _write_files(spark, rows[:half], schemas.TAG_EVENTS, src, 0, 3)
-    stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    stags.run_stream_tag_counts(spark, src, out, ckpt, **opts)
     _write_files(spark, rows[half:], schemas.TAG_EVENTS, src, 3, 3)
-    streamed = stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    streamed = stags.run_stream_tag_counts(spark, src, out, ckpt, **opts)
     batch = tg.count_tag_events(spark.createDataFrame(rows, schemas.TAG_EVENTS))
     assert _as_counts(streamed) == _as_counts(batch)
     # Running again with nothing new changes nothing.
-    assert _as_counts(stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)) == _as_counts(batch)
+    assert _as_counts(stags.run_stream_tag_counts(spark, src, out, ckpt, **opts)) == _as_counts(batch)
+    if compact_after:
+        assert os.path.isdir(os.path.join(out, "counts_log_snapshots"))
 
 
-def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [None, 1])
+def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path, compact_after):
     rows = _tag_rows()
     side = spark.createDataFrame([
         ("datas/hot.json", '{"tags": ["Cake", "x"], "metadata": {"originCountry": "F"}}'),
@@ -77,10 +83,13 @@ def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path):
         ("datas/quiet.json", '{"tags": {"q": 1}}'),
     ], schemas.SIDECARS)
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    opts = {"max_files_per_trigger": 1, "compact_after": compact_after}
     _write_files(spark, rows[:200], schemas.TAG_EVENTS, src, 0, 2)
-    stags.run_stream_tag_upsert(spark, src, side, out, ckpt, max_files_per_trigger=1)
+    stags.run_stream_tag_upsert(spark, src, side, out, ckpt, **opts)
     _write_files(spark, rows[200:], schemas.TAG_EVENTS, src, 2, 3)
-    streamed = {r.image_id: r for r in stags.run_stream_tag_upsert(spark, src, side, out, ckpt, max_files_per_trigger=1).collect()}
+    streamed = {r.image_id: r for r in stags.run_stream_tag_upsert(spark, src, side, out, ckpt, **opts).collect()}
+    if compact_after:
+        assert os.path.isdir(os.path.join(out, "base_snapshots"))
     docs = sc.sidecar_documents(side)
     batch = {r.image_id: r for r in tg.apply_tag_batch(
         tg.count_tag_events(spark.createDataFrame(rows, schemas.TAG_EVENTS)), docs).collect()}
@@ -90,7 +99,8 @@ def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path):
         assert streamed[image_id].origin_country == row.origin_country
 
 
-def test_favourites_stream_ignores_older_submissions(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [None, 1])
+def test_favourites_stream_ignores_older_submissions(spark, tmp_path, compact_after):
     t = [T0 + dt.timedelta(minutes=m) for m in range(6)]
     rows = [
         (1, "a", True, t[3]), (1, "a", False, t[1]),      # the older untick arrives later
@@ -100,10 +110,11 @@ def test_favourites_stream_ignores_older_submissions(spark, tmp_path):
         (3, "d", True, t[0]), (3, "d", True, t[0]),
     ]
     src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    opts = {"max_files_per_trigger": 1, "compact_after": compact_after}
     _write_files(spark, rows[:1] + rows[2:5], schemas.SELECTIONS, src, 0, 2)
-    sfav.run_stream_favorites(spark, src, out, ckpt, max_files_per_trigger=1)
+    sfav.run_stream_favorites(spark, src, out, ckpt, **opts)
     _write_files(spark, rows[1:2] + rows[5:], schemas.SELECTIONS, src, 2, 3)
-    streamed = {(r.user_id, r.image_id) for r in sfav.run_stream_favorites(spark, src, out, ckpt, max_files_per_trigger=1).collect()}
+    streamed = {(r.user_id, r.image_id) for r in sfav.run_stream_favorites(spark, src, out, ckpt, **opts).collect()}
     batch = {(r.user_id, r.image_id) for r in fv.select_favorites(spark.createDataFrame(rows, schemas.SELECTIONS)).collect()}
     assert streamed == batch == {(1, "a"), (2, "c"), (3, "d")}
 
