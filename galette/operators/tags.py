@@ -158,11 +158,17 @@ def user_tag_activity(tag_events: DataFrame) -> DataFrame:
     )
 
 
+def utc_hour(ts) -> F.Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    micros_per_hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros_per_hour).cast("long") * micros_per_hour)
+
+
 def hourly_tag_activity(tag_events: DataFrame) -> DataFrame:
     """Per UTC hour of tagged_at: submissions, users and images."""
     return (
         submissions(tag_events, ["user_id", "image_id", "tagged_at"])
-        .withColumn("hour", F.date_trunc("hour", "tagged_at"))
+        .withColumn("hour", utc_hour(F.col("tagged_at")))
         .groupBy("hour")
         .agg(
             F.count("*").alias("n_events"),
