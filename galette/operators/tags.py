@@ -160,8 +160,8 @@ def user_tag_activity(tag_events: DataFrame) -> DataFrame:
 
 def utc_hour(ts) -> F.Column:
     """Start of the UTC hour of a timestamp, whatever the session time zone."""
-    micros_per_hour = 3_600_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / micros_per_hour).cast("long") * micros_per_hour)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
 def hourly_tag_activity(tag_events: DataFrame) -> DataFrame:
