@@ -131,3 +131,61 @@ def unmatched_files(image_files: DataFrame, sidecars: DataFrame) -> DataFrame:
     return joined.filter(F.col("img").isNull() | F.col("side_car").isNull()).select(
         "image_id", F.when(F.col("img"), "image_only").otherwise("sidecar_only").alias("side")
     )
+
+
+DECODED = "file_name string, image_id string, width int, height int, n_channels int, data binary"
+
+
+def decode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every file of a real image folder with Spark's ``image`` source.
+
+    The JVM's readers cover JPEG, PNG, GIF and BMP (and more with plugins),
+    so this is the decoder for folders holding formats other than PNG.  Rows
+    have the layout of ``decode_images``: width, height, n_channels and pixel
+    bytes in R, G, B(, A) order, all null for a file that does not decode.
+    Byte order is changed per image in Arrow batches (the source yields
+    B, G, R(, A)).
+    """
+    import numpy as np
+    import pandas as pd
+
+    raw = (
+        spark.read.format("image")
+        .option("dropInvalid", False)
+        .option("recursiveFileLookup", False)
+        .load(folder)
+        .select(
+            paths.percent_decode(paths.url_basename(F.col("image.origin"))).alias("file_name"),
+            F.col("image.width").alias("width"),
+            F.col("image.height").alias("height"),
+            F.col("image.nChannels").alias("n_channels"),
+            F.col("image.data").alias("data"),
+        )
+        .withColumn("image_id", paths.file_stem(F.col("file_name")))
+    )
+
+    def to_rgb(batches):
+        for pdf in batches:
+            widths, heights, channels, datas = [], [], [], []
+            for w, h, c, d in zip(pdf["width"], pdf["height"], pdf["n_channels"], pdf["data"]):
+                if w is None or w < 0 or h < 0 or c < 1 or d is None:
+                    widths.append(None)
+                    heights.append(None)
+                    channels.append(None)
+                    datas.append(None)
+                    continue
+                px = np.frombuffer(bytes(d), dtype=np.uint8).reshape(int(h), int(w), int(c))
+                if c >= 3:
+                    order = [2, 1, 0] + list(range(3, int(c)))
+                    px = px[..., order]
+                widths.append(int(w))
+                heights.append(int(h))
+                channels.append(int(c))
+                datas.append(np.ascontiguousarray(px).tobytes())
+            yield pd.DataFrame({
+                "file_name": pdf["file_name"], "image_id": pdf["image_id"],
+                "width": pd.array(widths, dtype="Int32"), "height": pd.array(heights, dtype="Int32"),
+                "n_channels": pd.array(channels, dtype="Int32"), "data": datas,
+            })
+
+    return raw.select("file_name", "image_id", "width", "height", "n_channels", "data").mapInPandas(to_rgb, DECODED)

@@ -65,3 +65,38 @@ def test_jvm_written_interlaced_png(spark, tmp_path):
     ours = decode_png(data)
     assert (ours.width, ours.height, ours.n_channels) == (w, h, 3)
     assert np.array_equal(ours.pixels, px)
+
+
+def _jvm_write(spark, path, px, fmt):
+    jvm = spark.sparkContext._jvm
+    h, w, _ = px.shape
+    image = jvm.java.awt.image.BufferedImage(w, h, jvm.java.awt.image.BufferedImage.TYPE_INT_RGB)
+    for y in range(h):
+        for x in range(w):
+            r, g, b = (int(v) for v in px[y, x])
+            image.setRGB(x, y, (r << 16) | (g << 8) | b)
+    jvm.javax.imageio.ImageIO.write(image, fmt, jvm.java.io.File(str(path)))
+
+
+def test_folder_decoder_reads_other_formats(spark, tmp_path):
+    from galette.operators.images import analyze_decoded
+    from galette.sources.images import decode_image_folder
+
+    colors = np.array([[200, 20, 20], [20, 200, 20], [20, 20, 200], [240, 240, 240]], dtype=np.uint8)
+    px = colors[(np.arange(8 * 6) % 4).reshape(6, 8)]
+    _jvm_write(spark, tmp_path / "a.bmp", px, "bmp")
+    _jvm_write(spark, tmp_path / "b.gif", px, "gif")
+    _jvm_write(spark, tmp_path / "c.jpg", px, "jpg")
+    (tmp_path / "d.png").write_bytes(png_bytes(px))
+    (tmp_path / "e.jpg").write_bytes(b"not an image")
+    decoded = decode_image_folder(spark, str(tmp_path))
+    rows = {r.file_name: r for r in decoded.collect()}
+    assert set(rows) == {"a.bmp", "b.gif", "c.jpg", "d.png", "e.jpg"}
+    for name in ("a.bmp", "d.png"):
+        got = np.frombuffer(rows[name].data, dtype=np.uint8).reshape(6, 8, rows[name].n_channels)
+        assert np.array_equal(got[..., :3], px)
+    assert rows["c.jpg"].width == 8 and rows["c.jpg"].n_channels == 3
+    assert rows["e.jpg"].width is None and rows["e.jpg"].data is None
+    analysis = {r.file_name: r for r in analyze_decoded(decoded).collect()}
+    assert analysis["a.bmp"].colors == sorted("#%02x%02x%02x" % tuple(c) for c in colors)
+    assert analysis["e.jpg"].reason == "undecodable"
