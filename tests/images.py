@@ -34,8 +34,8 @@ def tiff_exif(entries: dict[int, str | int], big_endian: bool = False) -> bytes:
 
 
 def png_bytes(pixels: np.ndarray, color_type: int | None = None, exif: bytes | None = None,
-              filter_type: int = 0, palette: np.ndarray | None = None) -> bytes:
-    """Encode an (h, w) or (h, w, c) uint8 array; filter_type applies one filter to every row."""
+              filter_type: int | list[int] = 0, palette: np.ndarray | None = None) -> bytes:
+    """Encode an (h, w) or (h, w, c) uint8 array; filter_type is one filter for every row, or one per row."""
     arr = np.asarray(pixels, dtype=np.uint8)
     if arr.ndim == 2:
         arr = arr[:, :, None]
@@ -47,14 +47,15 @@ def png_bytes(pixels: np.ndarray, color_type: int | None = None, exif: bytes | N
     prev = np.zeros(w * c, dtype=np.int32)
     for y in range(h):
         line = arr[y].reshape(-1).astype(np.int32)
-        if filter_type == 0:
+        kind = filter_type[y % len(filter_type)] if isinstance(filter_type, list) else filter_type
+        if kind == 0:
             out = line
-        elif filter_type == 1:
+        elif kind == 1:
             left = np.concatenate([np.zeros(bpp, dtype=np.int32), line[:-bpp]])
             out = line - left
-        elif filter_type == 2:
+        elif kind == 2:
             out = line - prev
-        elif filter_type == 3:
+        elif kind == 3:
             left = np.concatenate([np.zeros(bpp, dtype=np.int32), line[:-bpp]])
             out = line - (left + prev) // 2
         else:
@@ -64,7 +65,7 @@ def png_bytes(pixels: np.ndarray, color_type: int | None = None, exif: bytes | N
             pa, pb, pc = abs(p - left), abs(p - prev), abs(p - up_left)
             pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, prev, up_left))
             out = line - pred
-        raw.append(filter_type)
+        raw.append(kind)
         raw += (out % 256).astype(np.uint8).tobytes()
         prev = line
     parts = [b"\x89PNG\r\n\x1a\n", _chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, 0))]

@@ -100,3 +100,50 @@ def test_folder_decoder_reads_other_formats(spark, tmp_path):
     analysis = {r.file_name: r for r in analyze_decoded(decoded).collect()}
     assert analysis["a.bmp"].colors == sorted("#%02x%02x%02x" % tuple(c) for c in colors)
     assert analysis["e.jpg"].reason == "undecodable"
+
+
+def _row_filters(data: bytes) -> set[int]:
+    import struct as st
+    import zlib as zl
+
+    pos, idat, header = 8, b"", None
+    while pos + 8 <= len(data):
+        n, kind = st.unpack(">I4s", data[pos:pos + 8])
+        body = data[pos + 8:pos + 8 + n]
+        if kind == b"IHDR":
+            header = st.unpack(">IIBBBBB", body)
+        elif kind == b"IDAT":
+            idat += body
+        pos += 12 + n
+    w, h, depth, ctype = header[:4]
+    samples = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}[ctype]
+    stride = 1 + (w * samples * depth + 7) // 8
+    raw = zl.decompress(idat)
+    return {raw[y * stride] for y in range(h)}
+
+
+def test_mixed_row_filters_match_the_jvm_decoder(spark, tmp_path):
+    px = RNG.integers(0, 256, size=(23, 31, 3), dtype=np.uint8)
+    kinds = [4, 3, 0, 1, 2, 4, 4, 3, 1]
+    path = tmp_path / "mixed.png"
+    path.write_bytes(png_bytes(px, filter_type=kinds))
+    assert _row_filters(path.read_bytes()) == {0, 1, 2, 3, 4}
+    jvm = _jvm_rgb(spark, tmp_path)
+    ours = decode_png(path.read_bytes())
+    assert np.array_equal(ours.pixels, jvm["mixed.png"])
+    assert np.array_equal(ours.pixels, px)
+
+
+def test_jvm_one_bit_png(spark, tmp_path):
+    jvm = spark.sparkContext._jvm
+    w, h = 13, 5
+    image = jvm.java.awt.image.BufferedImage(w, h, jvm.java.awt.image.BufferedImage.TYPE_BYTE_BINARY)
+    bits = RNG.integers(0, 2, size=(h, w))
+    for y in range(h):
+        for x in range(w):
+            image.setRGB(x, y, 0xFFFFFF if bits[y, x] else 0)
+    path = tmp_path / "bits.png"
+    jvm.javax.imageio.ImageIO.write(image, "png", jvm.java.io.File(str(path)))
+    raster = decode_png(path.read_bytes())
+    grey = raster.pixels[..., 0]
+    assert np.array_equal(grey > 127, bits.astype(bool))
