@@ -5,6 +5,8 @@ whether a row at that time was ticked; an older submission never overrides
 a newer one.  The state is a streaming aggregation (max over a struct), kept
 in the checkpoint; each micro-batch writes the pairs it changed to a keyed
 log, and the current favourites are the pairs whose latest state is ticked.
+With ``compact_after=1`` the whole current state table is written after
+every micro-batch.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from galette import schemas
 from galette.operators.favorites import latest_state_key
 from galette.streaming.common import (
     current_table,
+    log_sink,
     read_folder_stream,
     run_available,
     start_with_partitions,
-    write_log_batch,
 )
 
 PAIR_STATE = T.StructType([
@@ -54,11 +56,11 @@ def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, che
         pair_states(selections)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: write_log_batch(df, log_dir, batch_id))
+        .foreachBatch(log_sink(log_dir, PAIR_STATE, ["user_id", "image_id"], compact_after))
         .trigger(availableNow=True)
     )
     run_available(start_with_partitions(writer, state_partitions))
-    return current_favorites(spark, out_dir, compact_after)
+    return current_favorites(spark, out_dir)
 
 
 def current_favorites(spark: SparkSession, out_dir: str, compact_after: int | None = None) -> DataFrame:
