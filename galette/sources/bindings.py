@@ -21,7 +21,9 @@ VARIABLES = {
     "countryLabel": "country_label",
 }
 
-BINDINGS_TYPE = "array<map<string, struct<value: string>>>"
+# Bindings are read as an array of VARIANT and each variable's value is
+# extracted on its own, so one odd element does not hide the others.
+BINDINGS_TYPE = "array<variant>"
 
 
 def _documents(query_results: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def read_bindings(query_results: DataFrame) -> DataFrame:
         "result_id",
         "saved_at",
         F.col("pos").cast("int").alias("pos"),
-        *[F.col("b")[var]["value"].alias(col) for var, col in VARIABLES.items()],
+        *[F.try_variant_get(F.col("b"), f"$.{var}.value", "string").alias(col) for var, col in VARIABLES.items()],
     )
 
 
