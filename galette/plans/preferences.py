@@ -137,3 +137,23 @@ FAVORITE_CAMERA_MODEL_COUNTS_SQL = _FAV_RECORDS + """
 SELECT user_id, j ->> '$.exif."Image Model"' AS model, count(*) AS n
 FROM fr WHERE coalesce(j ->> '$.exif."Image Model"', '') <> '' GROUP BY 1, 2
 """
+
+USER_PREFERENCE_PROFILES_SQL = _FAV_RECORDS + """,
+nf AS (SELECT user_id, count(*) AS n_favorites FROM fr GROUP BY user_id),
+o AS (SELECT user_id, j ->> '$.metadata.orientation' AS orientation, count(*) AS n
+      FROM fr WHERE j ->> '$.metadata.orientation' IS NOT NULL GROUP BY 1, 2),
+top_o AS (SELECT user_id, orientation FROM o
+          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, orientation) = 1),
+c AS (SELECT fr.user_id, e.value ->> '$' AS color FROM fr, json_each(fr.j, '$.metadata.dominant_colors') e
+      WHERE json_type(fr.j, '$.metadata.dominant_colors') = 'ARRAY' AND e.type <> 'NULL'),
+cc AS (SELECT user_id, color, count(*) AS n FROM c GROUP BY 1, 2
+       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, color) <= 3),
+top_c AS (SELECT user_id, list(color ORDER BY n DESC, color) AS top_colors FROM cc GROUP BY user_id),
+ft AS (SELECT DISTINCT f.user_id, f.image_id, t.tag FROM fr f JOIN tags t ON f.image_id = t.image_id),
+tc AS (SELECT user_id, tag, count(*) AS n FROM ft GROUP BY 1, 2
+       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, tag) <= 3),
+top_t AS (SELECT user_id, list(tag ORDER BY n DESC, tag) AS top_tags FROM tc GROUP BY user_id)
+SELECT nf.user_id, nf.n_favorites, top_o.orientation AS top_orientation,
+       coalesce(top_c.top_colors, []) AS top_colors, coalesce(top_t.top_tags, []) AS top_tags
+FROM nf LEFT JOIN top_o USING (user_id) LEFT JOIN top_c USING (user_id) LEFT JOIN top_t USING (user_id)
+"""
