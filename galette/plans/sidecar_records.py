@@ -118,3 +118,33 @@ SELECT (SELECT count(*) FROM docs) AS n_sidecars,
        count(*) FILTER (WHERE has_tags) AS with_tags
 FROM flags
 """
+
+_RECORD_MAPS = "WITH " + SIDECAR_RECORDS_SQL + """,
+tag_maps AS (
+  SELECT r.image_id,
+         coalesce(map_from_entries(list({'key': t.tag, 'value': t.n}) FILTER (WHERE t.tag IS NOT NULL)),
+                  MAP {}::MAP(VARCHAR, BIGINT)) AS tags
+  FROM recs r LEFT JOIN tags t USING (image_id) GROUP BY r.image_id
+),
+exif_entries AS (
+  SELECT r.image_id, e.key, e.value ->> '$' AS value
+  FROM recs r, json_each(r.j, '$.exif') e WHERE json_type(r.j, '$.exif') = 'OBJECT'
+),
+exif_maps AS (
+  SELECT r.image_id,
+         coalesce(map_from_entries(list({'key': x.key, 'value': x.value}) FILTER (WHERE x.key IS NOT NULL)),
+                  MAP {}::MAP(VARCHAR, VARCHAR)) AS exif
+  FROM recs r LEFT JOIN exif_entries x USING (image_id) GROUP BY r.image_id
+)
+"""
+
+NORMALIZE_TAGS_SQL = _RECORD_MAPS + "SELECT image_id, tags FROM tag_maps"
+
+READ_SIDECARS_SQL = _RECORD_MAPS + """
+SELECT r.image_id, x.exif, r.j ->> '$.metadata.originCountry' AS origin_country,
+       r.j ->> '$.metadata.orientation' AS orientation,
+       CASE WHEN json_type(r.j, '$.metadata.dominant_colors') = 'ARRAY'
+            THEN CAST(r.j -> '$.metadata.dominant_colors' AS VARCHAR[]) END AS dominant_colors,
+       t.tags
+FROM recs r JOIN exif_maps x USING (image_id) JOIN tag_maps t USING (image_id)
+"""
