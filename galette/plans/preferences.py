@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galette.operators import favorites as fv
+from galette.plans.sidecar_records import RECORD_ROWS_SQL
 from galette.plans.common import (
     FAVORITES_SQL,
     SIDECAR_RECORDS_SQL,
@@ -157,3 +158,8 @@ SELECT nf.user_id, nf.n_favorites, top_o.orientation AS top_orientation,
        coalesce(top_c.top_colors, []) AS top_colors, coalesce(top_t.top_tags, []) AS top_tags
 FROM nf LEFT JOIN top_o USING (user_id) LEFT JOIN top_c USING (user_id) LEFT JOIN top_t USING (user_id)
 """
+
+FAVORITE_RECORDS_SQL = RECORD_ROWS_SQL + ",\n" + FAVORITES_SQL + """
+SELECT f.user_id, f.image_id, r.exif, r.origin_country, r.orientation, r.dominant_colors, r.tags
+FROM fav f JOIN record_rows r ON f.image_id = r.image_id
+"""

@@ -148,3 +148,25 @@ SELECT r.image_id, x.exif, r.j ->> '$.metadata.originCountry' AS origin_country,
        t.tags
 FROM recs r JOIN exif_maps x USING (image_id) JOIN tag_maps t USING (image_id)
 """
+
+IMPORT_SIDECARS_SQL = _RECORD_MAPS + """
+SELECT d.image_id, CASE WHEN d.is_object THEN 'ok' ELSE 'corrupt' END AS status,
+       x.exif, r.j ->> '$.metadata.originCountry' AS origin_country,
+       r.j ->> '$.metadata.orientation' AS orientation,
+       CASE WHEN json_type(r.j, '$.metadata.dominant_colors') = 'ARRAY'
+            THEN CAST(r.j -> '$.metadata.dominant_colors' AS VARCHAR[]) END AS dominant_colors,
+       t.tags
+FROM docs d LEFT JOIN recs r USING (image_id) LEFT JOIN exif_maps x USING (image_id)
+     LEFT JOIN tag_maps t USING (image_id)
+"""
+
+# The record columns of every parsable sidecar, as a CTE body for other statements.
+RECORD_ROWS_SQL = _RECORD_MAPS + """,
+record_rows AS (
+  SELECT r.image_id, x.exif, r.j ->> '$.metadata.originCountry' AS origin_country,
+         r.j ->> '$.metadata.orientation' AS orientation,
+         CASE WHEN json_type(r.j, '$.metadata.dominant_colors') = 'ARRAY'
+              THEN CAST(r.j -> '$.metadata.dominant_colors' AS VARCHAR[]) END AS dominant_colors,
+         t.tags
+  FROM recs r JOIN exif_maps x USING (image_id) JOIN tag_maps t USING (image_id)
+)"""
