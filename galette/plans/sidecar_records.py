@@ -170,3 +170,20 @@ record_rows AS (
          t.tags
   FROM recs r JOIN exif_maps x USING (image_id) JOIN tag_maps t USING (image_id)
 )"""
+
+READ_SIDECARS_TOLERANT_SQL = RECORD_ROWS_SQL + """,
+files AS (
+  SELECT substr(path, 8) AS file_name,
+         regexp_replace(substr(path, 8), '^(\\.*[^.].*)\\.[^.]*$', '\\1') AS image_id
+  FROM image_files
+  WHERE starts_with(path, 'images/') AND strpos(substr(path, 8), '/') = 0
+    AND lower(substr(path, 8)) SIMILAR TO '.*\\.(png|jpg|jpeg)'
+)
+SELECT f.file_name, f.image_id,
+       CASE WHEN d.image_id IS NULL THEN 'missing' WHEN d.is_object THEN 'ok' ELSE 'corrupt' END AS status,
+       CASE WHEN NOT d.is_object THEN d.text END AS raw,
+       coalesce(r.exif, MAP {}::MAP(VARCHAR, VARCHAR)) AS exif,
+       r.origin_country, r.orientation, r.dominant_colors,
+       coalesce(r.tags, MAP {}::MAP(VARCHAR, BIGINT)) AS tags
+FROM files f LEFT JOIN docs d USING (image_id) LEFT JOIN record_rows r USING (image_id)
+"""
