@@ -147,3 +147,25 @@ def test_jvm_one_bit_png(spark, tmp_path):
     raster = decode_png(path.read_bytes())
     grey = raster.pixels[..., 0]
     assert np.array_equal(grey > 127, bits.astype(bool))
+
+
+def test_every_test_table_file_decodes_as_the_jvm_decodes_it(spark, tables_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{tables_dir}/image_files.parquet", columns=["content"]).column("content").to_pylist()
+    for i, content in enumerate(rows):
+        (tmp_path / f"f{i:05d}.bin").write_bytes(content)
+    jvm = {}
+    for r in spark.read.format("image").option("dropInvalid", False).load(str(tmp_path)).select("image.*").collect():
+        jvm[int(r.origin.rsplit("/", 1)[-1][1:6])] = r
+    for i, content in enumerate(rows):
+        ours, theirs = decode_png(content), jvm[i]
+        if theirs.width <= 0:
+            assert ours is None, i
+            continue
+        assert ours is not None, i
+        arr = np.frombuffer(bytes(theirs.data), dtype=np.uint8).reshape(theirs.height, theirs.width, theirs.nChannels)
+        if theirs.nChannels >= 3:
+            arr = arr[..., [2, 1, 0] + list(range(3, theirs.nChannels))]
+        assert (ours.width, ours.height, ours.n_channels) == (theirs.width, theirs.height, theirs.nChannels), i
+        assert np.array_equal(ours.pixels, arr), i
