@@ -7,6 +7,8 @@ layout of Spark's ``binaryFile`` source, so a real folder
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,9 +148,6 @@ def decode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     Byte order is changed per image in Arrow batches (the source yields
     B, G, R(, A)).
     """
-    import numpy as np
-    import pandas as pd
-
     raw = (
         spark.read.format("image")
         .option("dropInvalid", False)
