@@ -35,11 +35,11 @@ def _filesystem(folder: str):
     if "://" in folder:
         filesystem, root = fs.FileSystem.from_uri(folder)
     else:
-        filesystem, root = fs.LocalFileSystem(), paths_local(folder)
+        filesystem, root = fs.LocalFileSystem(), _local_path(folder)
     return filesystem, root.rstrip("/")
 
 
-def paths_local(folder: str) -> str:
+def _local_path(folder: str) -> str:
     """A local path without its file: scheme."""
     if folder.startswith("file:"):
         return folder[len("file:"):]
