@@ -158,3 +158,16 @@ def test_new_image_annotations_once_per_file(spark, tmp_path):
     assert by_name["f1.png"].exif == {"Image Model": "Acme X1", "Image Orientation": "1"}
     assert by_name["f0.png"].exif == {} and by_name["f0.png"].orientation == "landscape"
     assert by_name["f1.png"].orientation == "square"
+
+
+def test_finished_hours_are_emitted_once_and_final(spark, tmp_path):
+    rows = _tag_rows()
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write_files(spark, rows, schemas.TAG_EVENTS, src, 0, 6)
+    current = {r.hour: r.n_events for r in stags.run_stream_hourly_tags(spark, src, out, ckpt, max_files_per_trigger=1).collect()}
+    finished = stags.finished_hours(spark, out).collect()
+    hours = [r.hour for r in finished]
+    assert hours and len(hours) == len(set(hours))
+    # A finished hour's count never changes afterwards.
+    assert all(current[r.hour] == r.n_events for r in finished)
+    assert max(hours) <= max(current) - dt.timedelta(hours=3)
