@@ -63,6 +63,7 @@ def test_orientation_and_quarantine(spark):
     def rgb(w, h):
         return png_bytes(np.full((h, w, 3), 9, dtype=np.uint8))
 
+    # Junk and empty contents are made up for the test.
     files = files_df(spark, [
         ("wide.png", rgb(3, 2)), ("tall.png", rgb(2, 3)), ("sq.png", rgb(2, 2)), ("tiny.png", rgb(1, 2)),
         ("grey.png", png_bytes(np.zeros((3, 3), dtype=np.uint8))),
@@ -88,7 +89,7 @@ def test_palette_job_keeps_old_colours_of_failed_images(spark):
     colors = [(254, 0, 15), (10, 200, 30), (0, 0, 0), (255, 255, 255)]
     files = files_df(spark, [
         ("good.png", png_bytes(four_color_image(4, 4, colors))),
-        ("bad.jpg", b"garbage"),
+        ("bad.jpg", b"garbage"),  # corrupt content made up for the test
     ])
     side = sidecars_df(spark, [
         ("datas/good.json", '{"metadata": {"dominant_colors": ["#000000"]}}'),
@@ -133,6 +134,7 @@ def test_greatest_file_name_wins_per_stem(spark):
 
 
 def test_sidecar_parsing_and_tag_normalisation(spark):
+    # Broken, empty and non-object texts are made up for the test.
     side = sidecars_df(spark, [
         ("datas/a.json", '{"tags": ["a", "b", "a"]}'),
         ("datas/b.json", '{"tags": {"Cake": 2, "cake": 0, "": 1}}'),
@@ -155,6 +157,7 @@ def test_sidecar_parsing_and_tag_normalisation(spark):
 
 def test_tolerant_read_marks_missing_and_corrupt(spark):
     files = files_df(spark, [("a.png", b""), ("b.png", b""), ("c.png", b"")])
+    # The broken sidecar text is made up for the test.
     side = sidecars_df(spark, [("datas/a.json", '{"tags": {"x": 1}}'), ("datas/b.json", "{broken")])
     rows = {r.image_id: r for r in sc.read_sidecars_tolerant(src.image_extension_files(files), side).collect()}
     assert (rows["a"].status, rows["a"].tags) == ("ok", {"x": 1})
@@ -178,7 +181,7 @@ def test_tags_are_verbatim_and_repeats_count_once(spark):
 def test_tag_batch_upsert_and_tags_only_records(spark):
     side = sidecars_df(spark, [
         ("datas/a.json", '{"tags": ["a", "b", "a"], "metadata": {"originCountry": "X"}}'),
-        ("datas/b.json", "{corrupt"),
+        ("datas/b.json", "{corrupt"),  # corrupt text made up for the test
         ("datas/quiet.json", '{"tags": {"z": 1}}'),
     ])
     events = _events(spark, [(1, 1, "a", "a"), (2, 1, "b", "a"), (3, 1, "c", "a")])
@@ -277,6 +280,7 @@ def test_saved_results_bindings(spark):
     body = ('{"results": {"bindings": [{"image": {"type": "uri", "value": "https://x/a.jpg"}}, '
             '{"image": {"value": "https://x/a.jpg"}, "countryLabel": {"value": "F"}}]}}')
     results = spark.createDataFrame(
+        # The truncated document is made up for the test.
         [(1, T0, body), (2, T0, "{truncated"), (3, T0, '{"results": {}}')], schemas.QUERY_RESULTS
     )
     rows = bd.read_bindings(results).orderBy("pos").collect()

@@ -96,6 +96,7 @@ def test_refresh_records_combines_the_three_steps(spark, tables_dir, tmp_path):
 
 
 def test_import_quarantines_corrupt_sidecars(spark, tmp_path):
+    # Corrupt sidecar texts made up for the test.
     rows = [("datas/a.json", '{"tags": {"x": 1}}'), ("datas/b.json", "{broken"), ("datas/c.json", "[]")]
     side = spark.createDataFrame(rows, schemas.SIDECARS)
     out = str(tmp_path / "import")

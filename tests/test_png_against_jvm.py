@@ -88,7 +88,7 @@ def test_folder_decoder_reads_other_formats(spark, tmp_path):
     _jvm_write(spark, tmp_path / "b.gif", px, "gif")
     _jvm_write(spark, tmp_path / "c.jpg", px, "jpg")
     (tmp_path / "d.png").write_bytes(png_bytes(px))
-    (tmp_path / "e.jpg").write_bytes(b"not an image")
+    (tmp_path / "e.jpg").write_bytes(b"not an image")  # junk made up for the test
     decoded = decode_image_folder(spark, str(tmp_path))
     rows = {r.file_name: r for r in decoded.collect()}
     assert set(rows) == {"a.bmp", "b.gif", "c.jpg", "d.png", "e.jpg"}
