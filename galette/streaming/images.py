@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from galette import schemas
 from galette.operators.images import analyze_rows, orientation_of
 from galette.sources import images as src
-from galette.streaming.common import read_folder_stream, run_available
+from galette.streaming.common import path_exists, read_folder_stream, run_available
+
+ANNOTATIONS = "file_name string, image_id string, exif map<string,string>, orientation string"
 
 
 def annotations(image_files: DataFrame) -> DataFrame:
@@ -39,4 +41,6 @@ def run_stream_new_image_annotations(spark: SparkSession, source_dir: str, out_d
         .trigger(availableNow=True)
     )
     run_available(writer.start())
-    return spark.read.parquet(table_dir)
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], ANNOTATIONS)
+    return spark.read.schema(ANNOTATIONS).parquet(table_dir)

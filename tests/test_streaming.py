@@ -171,3 +171,13 @@ def test_finished_hours_are_emitted_once_and_final(spark, tmp_path):
     # A finished hour's count never changes afterwards.
     assert all(current[r.hour] == r.n_events for r in finished)
     assert max(hours) <= max(current) - dt.timedelta(hours=3)
+
+
+def test_streams_over_an_empty_folder_give_empty_tables(spark, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    counts = stags.run_stream_tag_counts(spark, str(src), str(tmp_path / "o1"), str(tmp_path / "c1"))
+    favs = sfav.run_stream_favorites(spark, str(src), str(tmp_path / "o2"), str(tmp_path / "c2"))
+    notes = simg.run_stream_new_image_annotations(spark, str(src), str(tmp_path / "o3"), str(tmp_path / "c3"))
+    assert counts.count() == favs.count() == notes.count() == 0
+    assert counts.columns == ["image_id", "tag", "n"]
