@@ -129,3 +129,29 @@ def test_a_name_the_file_system_refuses_is_reported(spark, tmp_path):
     df = spark.createDataFrame([("x" * 300 + ".png", b"abc"), ("ok.png", b"abc")], "file_name string, content binary")
     report = {r.file_name: r.written for r in fw.write_files(df, str(tmp_path / "out")).collect()}
     assert report == {"x" * 300 + ".png": False, "ok.png": True}
+
+
+def test_sidecar_documents_round_trip_awkward_text(spark, tmp_path):
+    from galette.functions import records as rec
+
+    # Awkward values made up for the test.
+    row = (
+        'quote " and \\ slash',
+        {"Image Model": 'K20 "pro"\\', "Image Software": "line\nbreak"},
+        "Côte d'Ivoire ",
+        "portrait",
+        ["#ABCDEF", "#fff"],
+        {"": 1, "crème brûlée": 0, "🍰": 3, 'say "hi"': 2},
+    )
+    df = spark.createDataFrame([row], schemas.RECORD)
+    docs = df.select(
+        "image_id",
+        rec.record_document(F.col("exif"), F.col("origin_country"), F.col("orientation"),
+                            F.col("dominant_colors"), F.col("tags")).alias("document"),
+    )
+    back = sc.read_sidecars(docs.select(F.concat(F.lit("datas/"), "image_id", F.lit(".json")).alias("path"),
+                                        F.col("document").alias("text"))).collect()
+    assert [tuple(r) for r in back] == [row]
+    parsed = json.loads(docs.first().document)
+    assert parsed["metadata"] == {"originCountry": "Côte d'Ivoire ", "orientation": "portrait",
+                                  "dominant_colors": ["#ABCDEF", "#fff"]}
