@@ -340,3 +340,21 @@ def test_colour_names_of_a_palette(spark):
     side = sidecars_df(spark, [("datas/a.json", '{"metadata": {"dominant_colors": ["#fe0101", "#010101", "#7f7f7f", "#F00000"]}}')])
     tags = {(r.tag, r.n) for r in rp.color_name_tags(sc.read_sidecars(side)).collect()}
     assert tags == {("red", 2), ("black", 1), ("gray", 1)}
+
+
+def test_palette_merge_is_idempotent(spark):
+    colors = [(250, 10, 10), (10, 250, 10), (10, 10, 250), (200, 200, 200)]
+    files = files_df(spark, [("a.png", png_bytes(four_color_image(6, 6, colors))), ("b.png", b"")])
+    side = sidecars_df(spark, [
+        ("datas/a.json", '{"metadata": {"dominant_colors": ["#000000"]}}'),
+        ("datas/b.json", '{"metadata": {"dominant_colors": ["#111111"]}}'),
+    ])
+    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), exif=False))
+    once = ann.merge_palettes(sc.read_sidecars(side), kept).drop("replaced", "source")
+    twice = ann.merge_palettes(once, kept).drop("replaced", "source")
+
+    def rows(df):
+        return sorted((r.image_id, tuple(r.dominant_colors)) for r in df.collect())
+
+    assert rows(once) == rows(twice)
+    assert dict(rows(once))["b"] == ("#111111",)
