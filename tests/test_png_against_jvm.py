@@ -169,3 +169,38 @@ def test_every_test_table_file_decodes_as_the_jvm_decodes_it(spark, tables_dir,
             arr = arr[..., [2, 1, 0] + list(range(3, theirs.nChannels))]
         assert (ours.width, ours.height, ours.n_channels) == (theirs.width, theirs.height, theirs.nChannels), i
         assert np.array_equal(ours.pixels, arr), i
+
+
+def test_other_formats_held_in_a_table_are_finished_by_the_jvm(spark, tmp_path):
+    import datetime as dt
+
+    from galette import schemas
+    from galette.operators import images as img
+    from galette.plans.common import write_table
+    from galette.sources import images as src
+
+    colors = np.array([[200, 20, 20], [20, 200, 20], [20, 20, 200], [240, 240, 240]], dtype=np.uint8)
+    px = colors[(np.arange(8 * 6) % 4).reshape(6, 8)]
+    _jvm_write(spark, tmp_path / "x.bmp", px, "bmp")
+    _jvm_write(spark, tmp_path / "x.jpg", px, "jpg")
+    contents = {
+        "bitmap.png": (tmp_path / "x.bmp").read_bytes(),   # a BMP under a .png name
+        "photo.jpg": (tmp_path / "x.jpg").read_bytes(),
+        "plain.png": png_bytes(px),
+        "junk.jpg": b"\xff\xd8\xff" + b"\x00" * 5,          # a JPEG signature, then junk (made up for the test)
+    }
+    t0 = dt.datetime(2024, 1, 1)
+    table = spark.createDataFrame([(f"images/{n}", t0, len(c), c) for n, c in contents.items()], schemas.IMAGE_FILES)
+    files = src.image_extension_files(table, with_content=True)
+    analysis = write_table(img.analyze_images(files), str(tmp_path / "analysis"))
+    before = {r.file_name: r.reason for r in analysis.collect()}
+    assert before["bitmap.png"] == "undecodable" and before["photo.jpg"] == "undecodable"
+    done = {r.file_name: r for r in img.complete_other_formats(analysis, files, str(tmp_path / "staged")).collect()}
+    assert set(done) == set(contents)
+    assert done["bitmap.png"].reason is None and done["bitmap.png"].colors == sorted("#%02x%02x%02x" % tuple(c) for c in colors)
+    assert (done["photo.jpg"].width, done["photo.jpg"].height, done["photo.jpg"].n_channels) == (8, 6, 3)
+    assert done["junk.jpg"].reason == "undecodable"
+    assert done["plain.png"].colors == done["bitmap.png"].colors
+    # Nothing to finish: the analysis comes back unchanged.
+    only_png = write_table(img.analyze_images(files.filter("file_name = 'plain.png'")), str(tmp_path / "a2"))
+    assert img.complete_other_formats(only_png, files, str(tmp_path / "staged2")) is only_png
