@@ -56,6 +56,14 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least).filter("node <> parent").distinct()
 
 
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node has one parent, which has none itself."""
+    ends = links.select(F.col("node").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("parent", F.lit(0), F.lit(1)).distinct()
+    )
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).filter("up > 1 or (up > 0 and down > 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links`` (two bigint columns), component its smallest node.
 
@@ -64,12 +72,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").filter("a <> b")
     links = pairs.mapInArrow(_union_find, LINKS).distinct().checkpoint()
-    seen = None
-    while True:
-        total = links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
-        if total[0] == 0 or tuple(total) == seen:
-            break
-        seen = tuple(total)
+    while not _is_settled(links):
         links = _small_star(_large_star(links)).checkpoint()
     roots = links.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
     return links.select("node", F.col("parent").alias("component")).union(roots)

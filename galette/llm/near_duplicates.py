@@ -35,9 +35,8 @@ BAND_SLOTS = 5
 # Documents at the least similarity differ in SLOTS * (1 - similarity) / 2 signature bits on average;
 # a pair this many standard deviations further apart is not compared.
 DEVIATIONS = 5.0
-# Before pairs are compared one by one, each class meets so many nearest speakers of its buckets, so often.
+# Before pairs are compared one by one, each class meets so many of the nearest speakers of its buckets.
 SPEAKERS = 4
-ROUNDS = 2
 # Buckets of more members are compared in blocks of about so many shingles, held by one task at a time.
 CROWDED = 64
 BLOCK_SHINGLES = 400_000
@@ -185,28 +184,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     distance, plausible = _distance(percent)
     apart = (F.col("x.component") != F.col("y.component")) & plausible
     pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    compared = spark.createDataFrame([], "a bigint, b bigint")
-    links = compared
-    for round_no in range(ROUNDS):
-        # One member speaks for each bucket, another one in each round.
-        draw = F.xxhash64("id", "bucket", F.lit(round_no))
-        speakers = placed.groupBy("bucket").agg(F.min_by(F.struct("component", *narrow), draw).alias("y")).select("bucket", "y.*")
-        nearest = Window.partitionBy("x.id").orderBy("distance", "y.id")
-        pairs = (
-            placed.alias("x").join(speakers.alias("y"), "bucket").filter(apart)
-            .select("x.id", "y.id", distance.alias("distance")).distinct()
-            .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= SPEAKERS)
-            .select(*pair).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-        )
-        compared = compared.union(pairs)
-        links = links.union(verified(pairs)).checkpoint()
-        component = connected_components(links).toDF("id", "joined")
-        placed = placed.join(component, "id", "left").withColumn("component", F.coalesce("joined", "id")).drop("joined")
-        mixed = placed.groupBy("bucket").agg(
-            F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
-            F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
-        ).filter("lo < hi")
-        placed = placed.drop("members", "blocks").join(mixed.drop("lo", "hi"), "bucket").checkpoint()
+    # One member speaks for each bucket; everyone is compared with the nearest speakers of its buckets.
+    draw = F.xxhash64("id", "bucket")
+    speakers = placed.groupBy("bucket").agg(F.min_by(F.struct("component", *narrow), draw).alias("y")).select("bucket", "y.*")
+    nearest = Window.partitionBy("x.id").orderBy("distance", "y.id")
+    compared = (
+        placed.alias("x").join(speakers.alias("y"), "bucket").filter(apart)
+        .select("x.id", "y.id", distance.alias("distance")).distinct()
+        .withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= SPEAKERS)
+        .select(*pair).distinct().checkpoint()
+    )
+    links = verified(compared).checkpoint()
+    component = connected_components(links).toDF("id", "joined")
+    placed = placed.join(component, "id", "left").withColumn("component", F.coalesce("joined", "id")).drop("joined")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+    ).filter("lo < hi")
+    placed = placed.join(mixed.drop("lo", "hi"), "bucket").checkpoint()
     # Whatever a bucket still holds in different components is compared exhaustively:
     # pair by pair in small buckets, block by block in crowded ones.
     small, crowded = placed.filter(F.col("members") <= CROWDED), placed.filter(F.col("members") > CROWDED)
