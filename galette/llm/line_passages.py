@@ -23,10 +23,9 @@ IN_LINE = byte_class(lambda b: b != 0x0A)
 LONG_LINE_WORDS = 50
 # One line in so many ends a chunk.
 LINES_PER_CHUNK = 2
-# How many neighbouring lines are compared on either side of a repeated chunk.
-CONTEXT_LINES = 12
 
-CHUNKS = "doc_id bigint, first int, lines int, chunk bigint"
+# A chunk, and how many lines around it another document can share without sharing a neighbouring chunk.
+CHUNKS = "doc_id bigint, first int, lines int, ahead int, after int, chunk bigint"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +50,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = (count > 1) | long[first]
         columns = [
             batch.column(0).take(pa.array(doc[keep])), pa.array((first - lines.first[doc])[keep].astype(np.int32)),
-            pa.array(count[keep].astype(np.int32)), pa.array(mix(chunk)[keep].view(np.int64)),
+            *(pa.array(n[keep].astype(np.int32)) for n in (count, np.roll(count, 1) + 1, np.roll(count, -1) + 1)),
+            pa.array(mix(chunk)[keep].view(np.int64)),
         ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "lines", "chunk"])
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "lines", "ahead", "after", "chunk"])
 
 
 def _filled_lines(text: str) -> list[str]:
@@ -67,8 +67,8 @@ def _originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             lines = _filled_lines(text)
             for w in wanted:
-                start = max(0, w["first"] - CONTEXT_LINES)
-                end = w["first"] + w["lines"] + CONTEXT_LINES
+                start = max(0, w["first"] - w["ahead"])
+                end = w["first"] + w["lines"] + w["after"]
                 rows.append((w["chunk"], w["first"] - start, "\n".join(lines[start:end])))
         chunk, before, passage = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
@@ -112,10 +112,10 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.filter("doc_id is not null and text is not null")
     chunks = texts.mapInArrow(_chunks, CHUNKS).checkpoint()
-    place = F.struct("doc_id", "first", "lines")
+    place = F.struct("doc_id", "first", "lines", "ahead", "after")
     kept = chunks.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
     kept = kept.checkpoint()
-    wanted = kept.groupBy("kept.doc_id").agg(F.collect_list(F.struct("kept.first", "kept.lines", "chunk")).alias("wanted"))
+    wanted = kept.groupBy("kept.doc_id").agg(F.collect_list(F.struct("kept.first", "kept.lines", "kept.ahead", "kept.after", "chunk")).alias("wanted"))
     originals = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         _originals, "chunk bigint, before int, passage string"
     )
