@@ -15,8 +15,14 @@ from galette import schemas
 
 
 def parse_document(text: Column) -> Column:
-    """VARIANT of the text, null when it does not parse."""
-    return F.try_parse_json(text)
+    """VARIANT of the text, null when it is not exactly one JSON document.
+
+    The parser stops after the first document.  Text that follows it breaks
+    at least one of the two wrapped forms, so both must parse as well.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
 
 
 def is_json_object(doc: Column) -> Column:

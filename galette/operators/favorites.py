@@ -68,12 +68,13 @@ def round_half_even_tenths(num: Column, den: Column) -> Column:
 
 
 def orientation_share(fav: DataFrame) -> DataFrame:
-    """Per user and orientation: label, count and percentage of the user's favourites."""
-    counts = orientation_counts(fav)
+    """Per user and capitalised orientation: label, count and percentage of the user's favourites."""
+    label = capitalized(F.col("orientation")).alias("label")
+    counts = orientation_counts(fav).groupBy("user_id", label).agg(F.sum("n").alias("n"))
     total = F.sum("n").over(Window.partitionBy("user_id"))
     return counts.select(
         "user_id",
-        capitalized(F.col("orientation")).alias("label"),
+        "label",
         "n",
         round_half_even_tenths(F.col("n"), total).alias("pct"),
     )

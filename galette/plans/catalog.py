@@ -64,9 +64,10 @@ def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per binding of the saved query results."""
-    rows = bd.read_bindings(table(spark, tables_dir, "query_results"))
-    return rows.drop("saved_at")
+    """One row per binding of the saved query results; ids of unparsable ones go to a table of their own."""
+    results = table(spark, tables_dir, "query_results")
+    write_table(bd.unparsable_results(results), f"{job_output(spark, 'read_bindings')}/unparsable")
+    return bd.read_bindings(results).drop("saved_at")
 
 
 def unparsable_results(spark: SparkSession, tables_dir: str) -> DataFrame:

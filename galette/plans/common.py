@@ -13,6 +13,8 @@ from galette.sources.tables import read_table
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
+    # A JSON object may repeat a key; the last value counts, as for other JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, tables_dir, name)
 
 

@@ -100,11 +100,12 @@ FROM fr WHERE j ->> '$.metadata.orientation' IS NOT NULL GROUP BY 1, 2
 """
 
 FAVORITE_ORIENTATION_SHARE_SQL = _FAV_RECORDS + """,
-c AS (SELECT user_id, j ->> '$.metadata.orientation' AS orientation, count(*) AS n
-      FROM fr WHERE j ->> '$.metadata.orientation' IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT user_id, j ->> '$.metadata.orientation' AS orientation FROM fr),
+c AS (SELECT user_id, upper(substr(orientation, 1, 1)) || lower(substr(orientation, 2)) AS label, count(*) AS n
+      FROM o WHERE orientation IS NOT NULL GROUP BY 1, 2),
 t AS (SELECT *, sum(n) OVER (PARTITION BY user_id) AS total FROM c),
 q AS (SELECT *, (1000 * n) // total AS q0, (1000 * n) % total AS r FROM t)
-SELECT user_id, upper(substr(orientation, 1, 1)) || lower(substr(orientation, 2)) AS label, n,
+SELECT user_id, label, n,
        (q0 + CASE WHEN 2 * r > total OR (2 * r = total AND q0 % 2 = 1) THEN 1 ELSE 0 END) / 10.0 AS pct
 FROM q
 """

@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
+    # A repeated key of a JSON object keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark delete the checkpoint files of an application once their
     # RDDs are garbage-collected (the hierarchy walk checkpoints every round).
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

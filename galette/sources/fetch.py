@@ -12,6 +12,7 @@ using it twice: recomputing it would fetch again.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 
@@ -31,6 +32,15 @@ RESPONSES = T.StructType([
 ])
 
 
+# Downloads are handed on once they reach this size.
+CHUNK_BYTES = 32 << 20
+
+
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[f.name for f in RESPONSES.fields])
+    return frame.astype({"status": "Int32"})
+
+
 def _get(opener, url: str, timeout: float):
     try:
         request = urllib.request.Request(url, headers={"User-Agent": DEFAULT_USER_AGENT, "Accept-Encoding": "gzip"})
@@ -40,7 +50,7 @@ def _get(opener, url: str, timeout: float):
             return status, encoding, response.read(), None
     except urllib.error.HTTPError as err:
         return err.code, None, None, None
-    except (urllib.error.URLError, OSError, ValueError) as err:
+    except (http.client.HTTPException, OSError, ValueError) as err:
         return None, None, None, f"{type(err).__name__}: {err}"
 
 
@@ -51,9 +61,13 @@ def http_fetch(urls: DataFrame, partitions: int = 64, timeout: float = 30.0) ->
     def run(batches):
         opener = urllib.request.build_opener()
         for pdf in batches:
-            rows = [(url, *_get(opener, url, timeout)) for url in pdf["url"]]
-            frame = pd.DataFrame(rows, columns=[f.name for f in RESPONSES.fields])
-            frame["status"] = frame["status"].astype("Int32")
-            yield frame
+            rows, size = [], 0
+            for url in pdf["url"]:
+                rows.append((url, *_get(opener, url, timeout)))
+                size += len(rows[-1][3] or b"")
+                if size >= CHUNK_BYTES:
+                    yield _frame(rows)
+                    rows, size = [], 0
+            yield _frame(rows)
 
     return distinct.repartition(partitions, "url").mapInPandas(run, RESPONSES)

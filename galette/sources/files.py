@@ -10,11 +10,12 @@ table; that write is the action that runs the file writes.
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +30,16 @@ WRITE_REPORT = T.StructType([
 ])
 
 
+# A name that the file system refuses (too long, characters it lacks) is reported, not fatal.
+REFUSED_NAMES = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ}
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme, resolved as Spark does: one without a scheme is in the default store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _filesystem(folder: str):
     from pyarrow import fs
 
@@ -61,6 +72,7 @@ def write_files(df: DataFrame, folder: str, relative_prefix: str = "") -> DataFr
     (file_name, path, length, sha256, written); path is ``relative_prefix`` +
     file_name.
     """
+    folder = qualified(df.sparkSession, folder)
     filesystem, root = _filesystem(folder)
     filesystem.create_dir(root, recursive=True)
 
@@ -76,9 +88,9 @@ def write_files(df: DataFrame, folder: str, relative_prefix: str = "") -> DataFr
                     try:
                         _write_one(fs_, root_, name, data)
                         written = True
-                    except OSError:
-                        # A name the file system refuses (too long, reserved) is reported, not fatal.
-                        written = False
+                    except OSError as err:
+                        if err.errno not in REFUSED_NAMES:
+                            raise  # a full disk or lost store: Spark retries the task
                 if written:
                     rows.append((name, relative_prefix + name, len(data), hashlib.sha256(data).hexdigest(), True))
                 else:
