@@ -12,6 +12,9 @@ shuffles on event_id, which is spread evenly.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,3 +229,30 @@ def approx_arrival_delay_quantiles(tag_events: DataFrame, levels=(0.5, 0.9, 0.99
         F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in levels]).alias("q"), F.col("v").alias("delay_s")))
         .alias("z")
     ).select(F.col("z.q").alias("q"), F.col("z.delay_s").alias("delay_s"))
+
+
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+
+
+@F.arrow_udf("string")
+def _composed(text: pa.Array) -> pa.Array:
+    """Lower case in Unicode normal form C, which Spark has no function for."""
+    return pa.array([None if t is None else unicodedata.normalize("NFC", t.lower()) for t in text.to_pylist()], pa.string())
+
+
+def folded_tag(tag) -> F.Column:
+    """The word behind a spelling: no '#' in front, no outer or repeated white space, no case."""
+    bare = F.regexp_replace(tag, rf"\A[{WHITE_SPACE}#]+|[{WHITE_SPACE}]+\z", "")
+    return _composed(F.regexp_replace(bare, f"[{WHITE_SPACE}]+", " "))
+
+
+def unify_tags(counts: DataFrame) -> DataFrame:
+    """Map every verbatim tag of (image_id, tag, n) to the commonest spelling of its word.
+
+    Of equally common spellings the lesser by UTF-8 bytes wins.  Spellings
+    are counted before they are folded, so a frequent tag is one row.
+    """
+    spellings = counts.groupBy("tag").agg(F.sum("n").alias("n")).withColumn("word", folded_tag(F.col("tag")))
+    chosen = spellings.groupBy("word").agg(F.min_by("tag", F.struct(-F.col("n"), "tag")).alias("unified_tag"))
+    return spellings.join(chosen, "word").select("tag", "unified_tag", "n")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galette.functions import exif, records
-from galette.operators import catalog, favorites
+from galette.operators import catalog, favorites, tags
 from galette.sources import fetch, files
 
 
@@ -58,3 +58,11 @@ def test_exif_blocks_may_hold_many_entries():
     body = b"".join(struct.pack("<HHI", *entry[:3]) + entry[3] for entry in entries)
     block = b"II*\0" + struct.pack("<IH", 8, len(entries)) + body + b"\0" * 4
     assert exif.parse_tiff_exif(block)["Image Model"] == "X1"
+
+
+def test_spellings_of_a_word_share_the_commonest(spark):
+    rows = [("a", "Éclair", 3), ("b", "Éclair", 1), ("a", "# e\u0301clair ", 2), ("a", "\u3000éclair", 4), ("a", "", 1), ("a", " #", 1), ("a", "two\u00a0 words", 1), ("b", "Two words", 1)]
+    got = {r.tag: (r.unified_tag, r.n) for r in tags.unify_tags(spark.createDataFrame(rows, "image_id string, tag string, n bigint")).collect()}
+    best = min("Éclair", "\u3000éclair", key=lambda t: t.encode())
+    assert got["Éclair"] == (best, 4) and got["# e\u0301clair "] == (best, 2) and got["\u3000éclair"] == (best, 4)
+    assert got[""] == ("", 1) and got[" #"] == ("", 1) and got["two\u00a0 words"] == ("Two words", 1) == got["Two words"]
