@@ -17,6 +17,7 @@ import unicodedata
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from galette import schemas
 from galette.functions import maps, records
@@ -235,7 +236,7 @@ def approx_arrival_delay_quantiles(tag_events: DataFrame, levels=(0.5, 0.9, 0.99
 WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _composed(text: pa.Array) -> pa.Array:
     """Lower case in Unicode normal form C, which Spark has no function for."""
     return pa.array([None if t is None else unicodedata.normalize("NFC", t.lower()) for t in text.to_pylist()], pa.string())
