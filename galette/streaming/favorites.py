@@ -63,7 +63,7 @@ def run_stream_favorites(spark: SparkSession, source_dir: str, out_dir: str, che
     return current_favorites(spark, out_dir)
 
 
-def current_favorites(spark: SparkSession, out_dir: str, compact_after: int | None = None) -> DataFrame:
+def current_favorites(spark: SparkSession, out_dir: str) -> DataFrame:
     """Pairs whose latest logged state is ticked."""
-    states = current_table(spark, f"{out_dir}/state_log", PAIR_STATE, ["user_id", "image_id"], compact_after)
+    states = current_table(spark, f"{out_dir}/state_log", PAIR_STATE, ["user_id", "image_id"])
     return states.filter("ticked").select("user_id", "image_id")

@@ -74,6 +74,29 @@ def test_tag_counts_stream_survives_a_restart(spark, tmp_path, compact_after):
         assert os.path.isdir(os.path.join(out, "counts_log_snapshots"))
 
 
+def test_tag_counts_keep_events_that_arrive_hours_behind(spark, tmp_path):
+    late, now = T0, T0 + dt.timedelta(hours=5)
+    rows = [
+        (1, 1, "a", "x", late, late), (2, 1, "a", "x", now, now), (3, 1, "a", "y", now, now),
+        (4, 1, "a", "x", late, late),   # arrives in a later file than the rows five hours on
+        (1, 1, "a", "x", late, late),   # a repeat of the first row, as late
+        (5, 2, "a", "x", now, now), (6, 2, "b", "x", None, None),
+    ]
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _write_files(spark, rows, schemas.TAG_EVENTS, src, 0, 4)
+    streamed = stags.run_stream_tag_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert _as_counts(streamed) == [("a", "x", 4), ("a", "y", 1), ("b", "x", 1)]
+
+
+def test_a_replayed_batch_writes_the_same_submissions(spark, tmp_path):
+    rows = [(1, 1, "a", "x", T0, T0), (1, 1, "a", "x", T0, T0), (2, 1, "a", None, T0, T0), (3, 1, "b", "", T0, T0)]
+    batch = spark.createDataFrame(rows, schemas.TAG_EVENTS)
+    folder = str(tmp_path / "submissions")
+    for _ in range(2):
+        assert sorted(r.event_id for r in stags.new_submissions(batch, folder, 4).collect()) == [1, 3]
+    assert stags.new_submissions(batch, folder, 5).count() == 0
+
+
 @pytest.mark.parametrize("compact_after", [None, 1])
 def test_tag_upsert_stream_equals_the_batch_job(spark, tmp_path, compact_after):
     rows = _tag_rows()
