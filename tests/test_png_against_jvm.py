@@ -176,6 +176,7 @@ def test_other_formats_held_in_a_table_are_finished_by_the_jvm(spark, tmp_path):
 
     from galette import schemas
     from galette.operators import images as img
+    from galette.plans import annotate
     from galette.plans.common import write_table
     from galette.sources import images as src
 
@@ -201,6 +202,16 @@ def test_other_formats_held_in_a_table_are_finished_by_the_jvm(spark, tmp_path):
     assert (done["photo.jpg"].width, done["photo.jpg"].height, done["photo.jpg"].n_channels) == (8, 6, 3)
     assert done["junk.jpg"].reason == "undecodable"
     assert done["plain.png"].colors == done["bitmap.png"].colors
+    # The single-step queries answer like the jobs.
+    table.write.parquet(str(tmp_path / "tables" / "image_files.parquet"))
+    folder = str(tmp_path / "tables")
+    palettes = {r.file_name: r.colors for r in annotate.dominant_colors(spark, folder).collect()}
+    assert set(palettes) == {"bitmap.png", "photo.jpg", "plain.png"}
+    assert palettes["bitmap.png"] == palettes["plain.png"]
+    decoded = {r.file_name: r for r in annotate.decode_images(spark, folder).collect()}
+    assert bytes(decoded["bitmap.png"].data) == bytes(decoded["plain.png"].data) == px.tobytes()
+    assert decoded["junk.jpg"].data is None and decoded["junk.jpg"].width is None
+    assert [(r.file_name, r.reason) for r in annotate.quarantine_images(spark, folder).collect()] == [("junk.jpg", "undecodable")]
     # Nothing to finish: the analysis comes back unchanged.
     only_png = write_table(img.analyze_images(files.filter("file_name = 'plain.png'")), str(tmp_path / "a2"))
     assert img.complete_other_formats(only_png, files, str(tmp_path / "staged2")) is only_png
