@@ -69,9 +69,10 @@ def top_favorite_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_user_preference_profiles(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Job: one preference profile per user with favourites, written as a table.
 
-    Favourite records are written once and the three rankings read them.
+    What the rankings need of the favourite records is written once.
     """
-    fav = write_table(_fav(spark, tables_dir), f"{out_dir}/favorite_records")
+    liked = _fav(spark, tables_dir).select("user_id", "orientation", "dominant_colors", "tags")
+    fav = write_table(liked, f"{out_dir}/favorite_records")
     return write_table(fv.preference_profiles(fav), f"{out_dir}/profiles")
 
 

@@ -101,12 +101,14 @@ def write_files(df: DataFrame, folder: str, relative_prefix: str = "") -> DataFr
 
 
 def write_images(downloads: DataFrame, folder: str) -> DataFrame:
-    """Write downloaded images as ``folder``/<file_name>; report per distinct file_name.
+    """Write downloaded images (one row per image_url) as ``folder``/<file_name>; report per distinct file_name.
 
     When two URLs give one file name, the greater URL's content is written.
+    The URLs are compared without the content.
     """
-    per_name = downloads.groupBy("file_name").agg(F.max_by("content", "image_url").alias("content"))
-    return write_files(per_name, folder, paths.IMAGE_FOLDER)
+    chosen = downloads.groupBy("file_name").agg(F.max("image_url").alias("image_url")).select("image_url")
+    kept = downloads.select("image_url", "file_name", "content").join(chosen.hint("shuffle_hash"), "image_url")
+    return write_files(kept, folder, paths.IMAGE_FOLDER)
 
 
 def write_sidecars(documents: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from galette.operators import images as img
 from galette.operators import reports as rp
 from galette.operators import tags as tg
 from galette.sources import bindings as bd
+from galette.sources import files as fw
 from galette.sources import images as src
 from galette.sources import sidecars as sc
 from tests.images import four_color_image, png_bytes, tiff_exif
@@ -310,6 +311,14 @@ def test_fetch_outcome_takes_latest_response_and_gunzips(spark):
     }
 
 
+def test_the_greater_url_gives_a_shared_file_name_its_content(spark, tmp_path):
+    cols = "image_url string, file_name string, content binary"
+    rows = [("https://a/x.png", "x.png", b"old"), ("https://b/x.png", "x.png", b"new"), ("https://a/y.png", "y.png", b"")]
+    report = fw.write_images(spark.createDataFrame(rows, cols), str(tmp_path / "images")).collect()
+    assert sorted((r.file_name, r.length, r.written) for r in report) == [("x.png", 3, True), ("y.png", 0, True)]
+    assert (tmp_path / "images" / "x.png").read_bytes() == b"new"
+
+
 def test_safe_names(spark):
     df = spark.createDataFrame([(n,) for n in ["a.jpg", "../a", "a\\b", ".", "..", "..."]], "n string")
     out = {r.n: r.s for r in df.select("n", paths.is_safe_name(F.col("n")).alias("s")).collect()}
