@@ -69,6 +69,7 @@ TABLES = {
     "query_results": QUERY_RESULTS,
     "fetch_responses": FETCH_RESPONSES,
     "image_files": IMAGE_FILES,
+    "photo_files": IMAGE_FILES,
     "sidecars": SIDECARS,
     "tag_events": TAG_EVENTS,
     "selections": SELECTIONS,

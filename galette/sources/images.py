@@ -138,17 +138,13 @@ def unmatched_files(image_files: DataFrame, sidecars: DataFrame) -> DataFrame:
 DECODED = "file_name string, image_id string, width int, height int, n_channels int, data binary"
 
 
-def decode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every file of a real image folder with Spark's ``image`` source.
-
-    The JVM's readers cover JPEG, PNG, GIF and BMP (and more with plugins),
-    so this is the decoder for folders holding formats other than PNG.  Rows
-    have the layout of ``decode_images``: width, height, n_channels and pixel
-    bytes in R, G, B(, A) order, all null for a file that does not decode.
-    Byte order is changed per image in Arrow batches (the source yields
-    B, G, R(, A)).
+def image_folder_rasters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a real image folder as Spark's ``image`` source decodes it.
+
+    The JVM's readers cover JPEG, PNG, GIF, BMP and TIFF.  Files that do not
+    decode have sizes of -1; pixels are in B, G, R(, A) order.
     """
-    raw = (
+    return (
         spark.read.format("image")
         .option("dropInvalid", False)
         .option("recursiveFileLookup", False)
@@ -163,6 +159,16 @@ def decode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("image_id", paths.file_stem(F.col("file_name")))
     )
 
+
+def decode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every file of a real image folder in any format that the JVM reads.
+
+    Rows have the layout of ``decode_images``: width, height, n_channels and
+    pixel bytes in R, G, B(, A) order, all null for a file that does not
+    decode.  Byte order is changed per image in Arrow batches.
+    """
+    raw = image_folder_rasters(spark, folder)
+
     def to_rgb(batches):
         for pdf in batches:
             widths, heights, channels, datas = [], [], [], []

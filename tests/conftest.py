@@ -10,7 +10,7 @@ from galette.session import get_session
 
 TABLES = [
     "kg_triples", "entity_labels", "query_results", "fetch_responses",
-    "image_files", "sidecars", "tag_events", "selections",
+    "image_files", "sidecars", "tag_events", "selections", "photo_files",
 ]
 
 
