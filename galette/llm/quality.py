@@ -39,6 +39,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+# Rated texts that a model is fitted on, at most.
+SAMPLE = 20_000
+
+
 def _features(column: pa.Array) -> list[np.ndarray]:
     """The distinct hashed words of each text, and marks for its share of words said twice in a row.
 
@@ -67,7 +71,12 @@ def _rated_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column(0), features], names=["grade", "features"])
 
 
-def fit_grades(rated: DataFrame, grades: int, sample: int = 20_000, steps: int = 200, sparsity: float = 1e-4) -> GradeModel:
+def sample_ratings(rated: DataFrame, grades: int, sample: int = SAMPLE) -> DataFrame:
+    """The at most ``sample`` rows with a grade from 0 to ``grades`` - 1 that have the smallest hashes of their ids."""
+    return rated.filter(F.col("grade").between(0, grades - 1)).orderBy(F.xxhash64("id"), "id").limit(sample)
+
+
+def fit_grades(rated: DataFrame, grades: int, sample: int = SAMPLE, steps: int = 200, sparsity: float = 1e-4) -> GradeModel:
     """Fit on rated texts (id, text, grade), grades 0 to ``grades`` - 1.
 
     At most ``sample`` rows are used, those with the smallest hashes of their
@@ -75,10 +84,7 @@ def fit_grades(rated: DataFrame, grades: int, sample: int = 20_000, steps: int =
     sampled texts (two at least) get no weight.  Without any rated text the
     model gives every document the highest grade.
     """
-    chosen = (
-        rated.filter(F.col("grade").between(0, grades - 1)).select("id", "text", F.col("grade").cast("int").alias("grade"))
-        .orderBy(F.xxhash64("id"), "id").limit(sample)
-    )
+    chosen = sample_ratings(rated.select("id", "text", F.col("grade").cast("int").alias("grade")), grades, sample)
     rows = chosen.select("grade", "text").mapInArrow(_rated_features, "grade int, features binary").toArrow()
     grade = rows["grade"].to_numpy().astype(int)
     features = [np.frombuffer(f, np.int32) for f in rows["features"].to_pylist()]

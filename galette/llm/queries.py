@@ -10,7 +10,7 @@ from galette.llm.embedding_neighbors import near_duplicate_vectors
 from galette.llm.line_passages import remove_repeated_passages
 from galette.llm.mixing import mix_sources
 from galette.llm.near_duplicates import near_duplicates
-from galette.llm.quality import GradeModel, fit_grades, grade_documents
+from galette.llm.quality import GradeModel, fit_grades, grade_documents, sample_ratings
 from galette.llm.secrets import scan_versions
 from galette.llm.url_filter import filter_urls
 from galette.llm.web_archives import read_archives, write_archives
@@ -35,10 +35,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, tables_dir: str, documents: DataFrame) -> GradeModel:
-    """Grades 0 to 2 from the labelled documents: one point for quality, one for not being toxic."""
+    """Grades 0 to 2 from the labelled documents: one point for quality, one for not being toxic.
+
+    The sample is drawn from ids alone; it is bounded and goes to the texts, which stay where they are.
+    """
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
     labels = _table(spark, tables_dir, "labels").dropDuplicates(["doc_id"])
-    rated = documents.join(labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade")), "doc_id")
-    return fit_grades(rated.select(F.col("doc_id").alias("id"), "text", "grade"), grades=3)
+    ratings = labels.select(F.col("doc_id").alias("id"), (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    chosen = sample_ratings(ratings.join(texts.select("id"), "id", "left_semi"), grades=3)
+    return fit_grades(texts.join(F.broadcast(chosen), "id"), grades=3)
 
 
 def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
