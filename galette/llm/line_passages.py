@@ -1,102 +1,85 @@
 """Remove passages of lines that other documents already hold.
 
-The lines of a text are cut into chunks where a rolling hash over the last two
-lines says so, hence at the same places wherever the same lines stand.  A long
-line is a chunk of its own.  A chunk found more than once stays where it comes
-first; elsewhere its lines are compared with the first place byte by byte, also
-outwards beyond the chunk, and the equal ones are removed.
+A passage is a run of lines with PASSAGE_WORDS words or more.  Around every line
+stand two shortest passages, the one that begins and the one that ends with it.
+A repeated run of any length is made up of such shortest passages, and each of
+them depends on its own lines alone.  So their digests find every repeated run
+whole, wherever it stands and whatever surrounds it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galette.llm.words import BASE, byte_class, mix, text_slices, words_of
+from galette.llm.words import text_slices
 
-IN_LINE = byte_class(lambda b: b != 0x0A)
-# A line of so many words is a passage by itself; shorter ones count only next to others.
-LONG_LINE_WORDS = 50
-# One line in so many ends a chunk.
-LINES_PER_CHUNK = 2
+# Repeated runs of fewer words are left; a single line can be long enough.
+PASSAGE_WORDS = 50
+# At 128 bits, equal digests mean equal text.
+DIGEST_BYTES = 16
 
-# A chunk, and how many lines around it another document can share without sharing a neighbouring chunk.
-CHUNKS = "doc_id bigint, first int, lines int, ahead int, after int, chunk bigint"
+PASSAGES = "passage binary, doc_id bigint, first int, lines int"
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chunks of (doc_id, text) rows that can be passages, by the numbers of their non-empty lines."""
+def _digest(data: bytes) -> bytes:
+    return blake2b(data, digest_size=DIGEST_BYTES).digest()
+
+
+def _shortest_passages(words: list[int]) -> Iterator[tuple[int, int]]:
+    """First line and end of the shortest passages that begin or end with each line, from the words per line."""
+    start = total = 0
+    for end, n in enumerate(words, 1):
+        total += n
+        if total < PASSAGE_WORDS and start:
+            yield start - 1, end
+        while total >= PASSAGE_WORDS:
+            yield start, end
+            total -= words[start]
+            start += 1
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest passages of (doc_id, text) rows, by the numbers of their lines that are not blank."""
     for batch in (part for whole in batches for part in text_slices(whole, 1)):
-        lines = words_of(batch.column(1), IN_LINE)
-        n = len(lines.hashes)
-        if not n:
-            continue
-        word_starts = words_of(batch.column(1)).starts
-        long = np.searchsorted(word_starts, lines.ends) - np.searchsorted(word_starts, lines.starts) >= LONG_LINE_WORDS
-        previous = np.concatenate([[np.uint64(0)], lines.hashes[:-1]])
-        begins = np.zeros(n + 1, bool)
-        begins[1:] = (mix(previous * BASE + lines.hashes) % np.uint64(LINES_PER_CHUNK) == 0) | long
-        begins[:-1] |= long
-        begins[lines.first] = True
-        first = np.flatnonzero(begins[:-1])
-        count = np.diff(np.append(first, n))
-        within = np.arange(n) - np.repeat(first, count)
-        chunk = np.add.reduceat(mix(lines.hashes + within.astype(np.uint64) * BASE), first)
-        doc = np.searchsorted(lines.first, first, side="right") - 1
-        keep = (count > 1) | long[first]
-        columns = [
-            batch.column(0).take(pa.array(doc[keep])), pa.array((first - lines.first[doc])[keep].astype(np.int32)),
-            *(pa.array(n[keep].astype(np.int32)) for n in (count, np.roll(count, 1) + 1, np.roll(count, -1) + 1)),
-            pa.array(mix(chunk)[keep].view(np.int64)),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "first", "lines", "ahead", "after", "chunk"])
-
-
-def _filled_lines(text: str) -> list[str]:
-    return [line for line in text.split("\n") if line]
-
-
-def _originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines of each wanted chunk and of its surroundings."""
-    for batch in (part for whole in batches for part in text_slices(whole, 0)):
         rows = []
-        for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            lines = _filled_lines(text)
-            for w in wanted:
-                start = max(0, w["first"] - w["ahead"])
-                end = w["first"] + w["lines"] + w["after"]
-                rows.append((w["chunk"], w["first"] - start, "\n".join(lines[start:end])))
-        chunk, before, passage = zip(*rows) if rows else ((), (), ())
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            words, digests = [], []
+            for line in text.split(b"\n"):
+                # Words beyond PASSAGE_WORDS need no counting.
+                if n := len(line.split(None, PASSAGE_WORDS)):
+                    words.append(n)
+                    digests.append(_digest(line))
+            joined = b"".join(digests)
+            for first, end in _shortest_passages(words):
+                rows.append((_digest(joined[first * DIGEST_BYTES : end * DIGEST_BYTES]), doc_id, first, end - first))
+        columns = zip(*rows) if rows else ((), (), (), ())
+        types = (pa.binary(), pa.int64(), pa.int32(), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(chunk, pa.int64()), pa.array(before, pa.int32()), pa.array(passage, pa.string())],
-            names=["chunk", "before", "passage"],
+            [pa.array(c, t) for c, t in zip(columns, types)], names=["passage", "doc_id", "first", "lines"]
         )
 
 
 def remove_copies(text: str, copies: list[dict]) -> tuple[str, int]:
-    """``text`` without the lines that equal those of the originals, and how many went.
+    """``text`` without the given passages, and how many lines went.
 
-    Each copy has the number of its first line and of its lines, and the
-    original ``passage`` with ``before`` lines of context ahead of the chunk.
+    Each copy has the number of its first line, of its lines and the digest
+    ``passage``; where the text holds something else, it stays.
     """
     raw = text.split("\n")
-    at = [i for i, line in enumerate(raw) if line]
+    at = [(i, line) for i, line in enumerate(line.encode() for line in raw) if line.split(None, 1)]
+    joined = b"".join(_digest(line) for _, line in at)
     gone: set[int] = set()
     for copy in copies:
-        original, first, origin = copy["passage"].split("\n"), copy["first"], copy["before"]
-        last = copy["lines"] - 1
-        if [raw[i] for i in at[first : first + last + 1]] != original[origin : origin + last + 1]:
-            continue  # equal hashes, different text
-        low = 0
-        while first + low > 0 and origin + low > 0 and raw[at[first + low - 1]] == original[origin + low - 1]:
-            low -= 1
-        while first + last + 1 < len(at) and origin + last + 1 < len(original) and raw[at[first + last + 1]] == original[origin + last + 1]:
-            last += 1
-        gone.update(at[first + low : first + last + 1])
+        first, end = copy["first"], copy["first"] + copy["lines"]
+        if _digest(joined[first * DIGEST_BYTES : end * DIGEST_BYTES]) == copy["passage"]:
+            gone.update(i for i, _ in at[first:end])
+    if gone and len(gone) == len(at):
+        return "", len(gone)
     return "\n".join(line for i, line in enumerate(raw) if i not in gone), len(gone)
 
 
@@ -105,25 +88,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     The place with the smallest (doc_id, line) keeps a passage.  Adds
     removed_lines, 0 for untouched rows; an existing column of that name is
-    replaced.  Passages are single lines of LONG_LINE_WORDS words and more and
-    runs of two lines and more.  A text that loses all its lines becomes
-    empty; null texts and rows without doc_id are returned as they are.
+    replaced.  Passages are single lines and runs of lines with PASSAGE_WORDS
+    words and more; blank lines neither count nor go.  A text that loses all
+    its other lines becomes empty; null texts and rows without doc_id are
+    returned as they are.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.filter("doc_id is not null and text is not null")
-    chunks = texts.mapInArrow(_chunks, CHUNKS).checkpoint()
-    place = F.struct("doc_id", "first", "lines", "ahead", "after")
-    kept = chunks.groupBy("chunk").agg(F.min(place).alias("kept"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    kept = kept.checkpoint()
-    wanted = kept.groupBy("kept.doc_id").agg(F.collect_list(F.struct("kept.first", "kept.lines", "kept.ahead", "kept.after", "chunk")).alias("wanted"))
-    originals = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        _originals, "chunk bigint, before int, passage string"
-    )
+    passages = texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(_passages, PASSAGES).checkpoint()
+    kept = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n")).filter("n > 1")
+    # A passage that overlaps its own first place is part of it.
+    elsewhere = (F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") >= F.col("kept.first") + F.col("lines"))
     copies = (
-        chunks.join(kept, "chunk").filter((F.col("doc_id") != F.col("kept.doc_id")) | (F.col("first") != F.col("kept.first")))
-        .select("chunk", "doc_id", "first", "lines").distinct().join(originals.dropDuplicates(["chunk"]), "chunk")
-        .groupBy(F.col("doc_id").alias("_copy_of"))
-        .agg(F.collect_list(F.struct("first", "lines", "before", "passage")).alias("_copies"))
+        passages.join(kept, "passage").filter(elsewhere).groupBy(F.col("doc_id").alias("_copy_of"))
+        .agg(F.collect_set(F.struct("first", "lines", "passage")).alias("_copies"))
     )
 
     @F.arrow_udf("text string, lines int")
