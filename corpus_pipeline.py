@@ -26,9 +26,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one row of it."""
     copies = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Rows without an id are documents of their own.
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    left = docs.join(copies, "doc_id", "left_anti").withColumn("_own", own)
+    return left.dropDuplicates(["doc_id", "text", "_own"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
