@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from galette.llm.decontamination import find_contamination
 from galette.llm.embedding_neighbors import near_duplicate_vectors
+from galette.llm.fill_in_middle import fill_in_middle, original_text
 from galette.llm.line_passages import remove_repeated_passages
 from galette.llm.mixing import mix_sources
 from galette.llm.near_duplicates import near_duplicates
+from galette.llm.personal_data import KINDS, find_personal_data
 from galette.llm.quality import GradeModel, fit_grades, grade_documents, sample_ratings
 from galette.llm.secrets import scan_versions
+from galette.llm.token_alignment import align_tokens, load_tokenizers
 from galette.llm.url_filter import filter_urls
 from galette.llm.web_archives import read_archives, write_archives
 from galette.session import scratch_dir
@@ -109,3 +112,32 @@ def training_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mixture as large as the corpus, as even as four uses of a source allow."""
     mixture = mix_sources(_table(spark, tables_dir, "documents"), budget_share=1.0, max_repetition=4.0)
     return mixture.select("doc_id", "source", "epoch", "block", "weight", "place")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary lie on each other in every document."""
+    found = align_tokens(_table(spark, tables_dir, "documents"), load_tokenizers())
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_group_links")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the new text and of the text restored from it."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    sha256 = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        sha256(F.col("text")).alias("output_sha256"), sha256(original_text()).alias("restored_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind of what is certain, and the places of everything found."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    certain = F.filter("findings", lambda f: f["certain"])
+    count = lambda kind: F.size(F.filter(certain, lambda f: f["kind"] == kind)).cast("bigint")
+    places = lambda spans: F.concat_ws(",", F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))))
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(places(certain).cast("binary"), 256).alias("base_sha256"), places(F.col("findings")).alias("spans"),
+    )
