@@ -13,6 +13,7 @@ from __future__ import annotations
 import errno
 import hashlib
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,19 @@ def _write_one(filesystem, root: str, name: str, data: bytes) -> None:
     filesystem.move(tmp, f"{root}/{name}")
 
 
+def file_writer(spark: SparkSession, folder: str) -> Callable[[], Callable[[str, bytes], None]]:
+    """Create ``folder``; tasks call the result to get a function that writes a file (name, content) into it."""
+    folder = qualified(spark, folder)
+    filesystem, root = _filesystem(folder)
+    filesystem.create_dir(root, recursive=True)
+
+    def connect() -> Callable[[str, bytes], None]:
+        filesystem, root = _filesystem(folder)
+        return lambda name, data: _write_one(filesystem, root, name, data)
+
+    return connect
+
+
 def write_files(df: DataFrame, folder: str, relative_prefix: str = "") -> DataFrame:
     """Write ``content`` of every row under ``folder``/``file_name``.
 

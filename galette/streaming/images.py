@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galette import schemas
-from galette.operators.images import analyze_all_formats, orientation_of
+from galette.operators.images import analyze_images, orientation_of
 from galette.sources import images as src
 from galette.streaming.common import BATCH_COLUMN, path_exists, read_folder_stream, run_available, write_log_batch
 
@@ -21,7 +21,7 @@ ANNOTATIONS = "file_name string, image_id string, exif map<string,string>, orien
 def annotations(image_files: DataFrame, work_dir: str) -> DataFrame:
     """file_name, image_id, exif, orientation of every image-extension file."""
     files = src.image_extension_files(image_files, with_content=True)
-    analysed = analyze_all_formats(files, work_dir, exif=True, palette=False)
+    analysed = analyze_images(files, work_dir, exif=True, palette=False)
     return analysed.select(
         "file_name", "image_id", "exif", orientation_of(F.col("width"), F.col("height")).alias("orientation")
     )

@@ -18,6 +18,7 @@ from galette.operators import reports as rp
 from galette.operators import tags as tg
 from galette.sources import bindings as bd
 from galette.sources import files as fw
+from galette.session import scratch_dir
 from galette.sources import images as src
 from galette.sources import sidecars as sc
 from tests.images import four_color_image, png_bytes, tiff_exif
@@ -71,7 +72,7 @@ def test_orientation_and_quarantine(spark):
         ("alpha.png", png_bytes(np.zeros((3, 3, 4), dtype=np.uint8))),
         ("junk.png", b"not an image"), ("empty.png", b""),
     ])
-    analysis = img.analyze_images(src.image_extension_files(files, with_content=True), exif=False, palette=True)
+    analysis = img.analyze_images(src.image_extension_files(files, with_content=True), scratch_dir(spark, "analysis"), exif=False, palette=True)
     rows = {r.file_name: r for r in analysis.withColumn(
         "orientation", img.orientation_of(F.col("width"), F.col("height"))).collect()}
     assert rows["wide.png"].orientation == "landscape"
@@ -97,7 +98,7 @@ def test_palette_job_keeps_old_colours_of_failed_images(spark):
         ("datas/bad.json", '{"metadata": {"dominant_colors": ["#111111"]}}'),
         ("datas/lonely.json", '{"metadata": {"dominant_colors": ["#222222"]}}'),
     ])
-    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True)))
+    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), scratch_dir(spark, "analysis")))
     out = {r.image_id: r for r in ann.merge_palettes(sc.read_sidecars(side), kept).collect()}
     assert out["good"].dominant_colors == sorted("#%02x%02x%02x" % c for c in colors)
     assert out["good"].source == "new"
@@ -112,7 +113,7 @@ def test_exif_merge_new_keys_win(spark):
         ("datas/a.json", '{"exif": {"Image Model": "Old", "Custom": "keep"}, "metadata": {"orientation": "portrait"}}'),
         ("datas/b.json", '{"exif": {"Image Model": "B"}}'),
     ])
-    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), palette=False))
+    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), scratch_dir(spark, "analysis"), palette=False))
     recs = sc.read_sidecars(side)
     out = {r.image_id: r for r in ann.annotate_exif_orientation(recs, kept).collect()}
     assert out["a"].exif == {"Image Model": "New", "Image Make": "Acme", "Custom": "keep"}
@@ -129,7 +130,7 @@ def test_greatest_file_name_wins_per_stem(spark):
         ("x.jpg", png_bytes(np.zeros((2, 3, 3), dtype=np.uint8))),
         ("x.png", png_bytes(np.zeros((3, 2, 3), dtype=np.uint8))),
     ])
-    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), palette=False))
+    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), scratch_dir(spark, "analysis"), palette=False))
     (row,) = kept.collect()
     assert row.file_name == "x.png" and (row.width, row.height) == (2, 3)
 
@@ -358,7 +359,7 @@ def test_palette_merge_is_idempotent(spark):
         ("datas/a.json", '{"metadata": {"dominant_colors": ["#000000"]}}'),
         ("datas/b.json", '{"metadata": {"dominant_colors": ["#111111"]}}'),
     ])
-    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), exif=False))
+    kept = img.kept_per_image(img.analyze_images(src.image_extension_files(files, with_content=True), scratch_dir(spark, "analysis"), exif=False))
     once = ann.merge_palettes(sc.read_sidecars(side), kept).drop("replaced", "source")
     twice = ann.merge_palettes(once, kept).drop("replaced", "source")
 

@@ -9,7 +9,7 @@ import numpy as np
 from galette import schemas
 from galette.operators import color_groups, metadata, recommend
 from tests.images import png_bytes, tiff_exif
-from tests.test_png_against_jvm import _jvm_write
+from tests.test_image_decoding import _jvm_write
 
 DAY = dt.datetime(2024, 1, 1)
 

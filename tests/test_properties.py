@@ -11,6 +11,7 @@ from galette.functions import paths
 from galette.operators import favorites as fv
 from galette.operators import images as img
 from galette.operators import tags as tg
+from galette.session import scratch_dir
 from galette.sources import images as src
 from galette.sources.tables import read_table
 
@@ -36,8 +37,8 @@ def test_favourites_do_not_depend_on_row_order(spark, odd_dir):
 def test_palettes_and_sample_do_not_depend_on_partitioning(spark, tables_dir):
     files = read_table(spark, tables_dir, "image_files")
     ext = src.image_extension_files(files, with_content=True)
-    one = img.analyze_rows(ext.coalesce(1), exif=True, palette=True)
-    many = img.analyze_rows(ext.repartition(6), exif=True, palette=True)
+    one = img.analyze_images(ext.coalesce(1), scratch_dir(spark, "one"))
+    many = img.analyze_images(ext.repartition(12), scratch_dir(spark, "many"))
 
     def rows(df):
         return sorted((r.file_name, r.reason, tuple(r.colors or ()), tuple(sorted(r.exif.items()))) for r in df.collect())
