@@ -23,6 +23,8 @@ from galette.llm.words import ALPHANUMERIC, Words, text_slices, words_of
 # Test items go to the tasks in blocks of about so many characters.
 BLOCK_CHARS = 4_000_000
 SAMPLE_RATE = 8
+# Texts in one index.
+SHARD_BYTES = 1 << 21
 
 
 @dataclass
@@ -181,7 +183,7 @@ HITS = "n_words bigint, spans array<struct<first:bigint,last:bigint>>, items arr
 def _find(batches: Iterator[pa.RecordBatch], shared, keep_text: bool) -> Iterator[pa.RecordBatch]:
     """Add the hits of one block of phrases to (doc_id, text, n_words, spans, items) rows."""
     phrases: Phrases = shared.value
-    for batch in (part for whole in batches for part in text_slices(whole, 1, limit=1 << 23)):
+    for batch in (part for whole in batches for part in text_slices(whole, 1, limit=SHARD_BYTES)):
         words = words_of(batch.column(1), ALPHANUMERIC)
         phrase, start = find_phrases(words, phrases)
         owner = np.searchsorted(words.first, start, side="right") - 1

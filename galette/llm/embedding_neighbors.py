@@ -9,6 +9,7 @@ until the wanted recall is reached.  Cosines of whole vectors decide.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from galette.llm.components import connected_components
 
+# Codewords of each half, at least; there are more when cells would outgrow a block.
 CODEWORDS = 16
-# Vectors that the codebooks are fitted on; all vectors are indexed.
+# Vectors that the codebooks are fitted on, at least, and for each codeword; all vectors are indexed.
 SAMPLE = 10_000
+SAMPLE_PER_CODEWORD = 50
 # Most vectors on either side of one comparison of blocks.
 BLOCK = 1500
 
@@ -110,40 +113,20 @@ def _compare(members: pa.Table, seekers: pa.Table, cosine: float, width: int) ->
     })
 
 
-def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, recall: float = 0.999) -> DataFrame:
-    """Link vectors (vec_id, embedding, label) of equal label whose cosine is at least ``cosine``.
-
-    Returns vec_id, n_links (other vectors linked directly), component_id
-    (smallest vec_id reachable) and kept (vec_id = component_id).  ``recall``
-    is the expected share of links found if near-duplicates differ in random
-    directions.  Vectors that are null, zero, of another length than most
-    or hold null or non-finite components, and rows without label, link with
-    nothing.  Rows without vec_id stay apart, with a null component_id and kept true.
-    """
-    spark = embeddings.sparkSession
-    rows = embeddings.select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), "label"
-    )
-    fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & fine & F.exists("vector", lambda x: x != 0))
-    widths = usable.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    ids = rows.select("vec_id")
-    if widths is None:
-        return ids.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width = widths["width"]
-    usable = usable.filter(F.size("vector") == width)
-
+def _linked_vectors(vectors: DataFrame, width: int, cosine: float, recall: float) -> DataFrame:
+    """(vec_id, n_links, component_id) of usable vectors (vec_id, label, vector) of one length."""
     # Equal vectors are one class; the smallest id stands for it.
     digest = F.sha2(F.to_json(F.struct("vector")).cast("binary"), 256)
-    keyed = usable.select("vec_id", "label", digest.alias("content"), "vector")
+    keyed = vectors.select("vec_id", "label", digest.alias("content"), "vector")
     classes = keyed.groupBy("label", "content").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     members = keyed.select("vec_id", "label", "content").join(classes, ["label", "content"]).select("vec_id", "id", "copies").checkpoint()
     points = keyed.dropDuplicates(["vec_id"]).join(classes.select("id", "copies"), F.col("vec_id") == F.col("id")).select("id", "label", "vector", "copies")
 
-    sample = points.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE).toArrow()["vector"].combine_chunks()
+    codewords = max(CODEWORDS, math.ceil((classes.count() / BLOCK) ** 0.5))
+    sample = points.select("vector").orderBy(F.xxhash64("id")).limit(max(SAMPLE, SAMPLE_PER_CODEWORD * codewords)).toArrow()["vector"].combine_chunks()
     unit = stack(sample, width)
     half = width // 2
-    books = spark.sparkContext.broadcast([fit_codebook(unit[:, :half], CODEWORDS), fit_codebook(unit[:, half:], CODEWORDS)])
+    books = vectors.sparkSession.sparkContext.broadcast([fit_codebook(unit[:, :half], codewords), fit_codebook(unit[:, half:], codewords)])
     # A near-duplicate moves by this squared distance at most, spread over all dimensions; the part across
     # the borders of two cells then follows a chi-square distribution of two degrees.
     reach = (2 - 2 * cosine) / width * -2 * math.log(1 - recall)
@@ -177,9 +160,32 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, recall:
     )
     counts = found.filter("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
     component = connected_components(found.filter("n = 0").select("a", "b")).toDF("id", "component_id")
-    linked = members.join(counts, "id", "left").join(component, "id", "left").select(
+    return members.join(counts, "id", "left").join(component, "id", "left").select(
         "vec_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, recall: float = 0.999) -> DataFrame:
+    """Link vectors (vec_id, embedding, label) of equal label and length whose cosine is at least ``cosine``.
+
+    Returns vec_id, n_links (other vectors linked directly), component_id
+    (smallest vec_id reachable) and kept (vec_id = component_id).  ``recall``
+    is the expected share of links found if near-duplicates differ in random
+    directions.  Vectors that are null, zero or hold null or non-finite
+    components, and rows without label, link with nothing.  Rows without vec_id
+    stay apart, with a null component_id and kept true.  Every length has an
+    index of its own.
+    """
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), "label"
+    )
+    fine = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = rows.filter(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & fine & F.exists("vector", lambda x: x != 0))
+    size = F.size("vector")
+    widths = [r.width for r in usable.select(size.alias("width")).distinct().collect()]
+    ids = rows.select("vec_id")
+    none = embeddings.sparkSession.createDataFrame([], "vec_id bigint, n_links bigint, component_id bigint")
+    linked = reduce(DataFrame.union, [_linked_vectors(usable.filter(size == width), width, cosine, recall) for width in widths] or [none])
     root = F.coalesce("component_id", "vec_id")
     return ids.join(linked.dropDuplicates(["vec_id"]), "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0).cast("bigint")).alias("n_links"), root.alias("component_id"),

@@ -112,8 +112,11 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         )
 
     rest = [c for c in documents.columns if c != "removed_lines"]
-    marked = documents.select(*rest).join(copies, F.col("doc_id").cast("bigint") == F.col("_copy_of"), "left")
-    marked = marked.withColumn("_clean", cleaned(F.col("text").cast("string"), "_copies"))
+    # The given columns travel in one struct, so no name of theirs can clash.
+    given = documents.select(F.struct(*rest).alias("given"))
+    marked = given.join(copies, F.col("given.doc_id").cast("bigint") == F.col("_copy_of"), "left")
+    marked = marked.withColumn("_clean", cleaned(F.col("given.text").cast("string"), "_copies"))
     return marked.select(
-        *[F.col("_clean.text").alias("text") if c == "text" else c for c in rest], F.col("_clean.lines").alias("removed_lines")
+        *[F.col("_clean.text").alias("text") if c == "text" else F.col("given")[c].alias(c) for c in rest],
+        F.col("_clean.lines").alias("removed_lines"),
     )

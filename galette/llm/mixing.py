@@ -67,8 +67,10 @@ def mix_sources(documents: DataFrame, budget_share: float = 1.0, max_repetition:
     if not 0 < budget_share <= max_repetition:
         raise ValueError("the budget must be positive and within the allowed repetition of the corpus")
     added = ["epoch", "block", "weight", "place"]
+    kept = [c for c in documents.columns if c not in added]
+    # The given columns travel in one struct, so no name of theirs can clash.
     rows = documents.select(
-        *[documents[c] for c in documents.columns if c not in added], count_tokens().alias("_tokens"),
+        F.struct(*kept).alias("given"), count_tokens().alias("_tokens"),
         F.struct(F.col("source").cast("string").alias("name")).alias("_source"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)).alias("_draw"),
     ).filter("_tokens > 0")
@@ -99,10 +101,9 @@ def mix_sources(documents: DataFrame, budget_share: float = 1.0, max_repetition:
     rows = rows.join(sources.select("_source", F.col("blocks").alias("_blocks")), "_source")
     rows = rows.withColumn("block", F.pmod("_draw", "_blocks").cast("int")).join(plan, ["_source", "block"])
     # Of the block that the budget ends in, a share of the documents by hash.
-    luck = F.pmod(F.xxhash64("doc_id", F.lit(seed + 2)), F.lit(1 << 30)) / (1 << 30)
+    luck = F.pmod(F.xxhash64("given.doc_id", F.lit(seed + 2)), F.lit(1 << 30)) / (1 << 30)
     uses = F.col("_full") + F.when(luck < F.col("_part"), 1).otherwise(0)
     rows = rows.withColumn("_uses", uses).filter("_uses > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)))
     within = (turn(F.col("epoch")) * (F.col("blocks") - 1) + luck) / F.col("blocks")
     place = F.least((F.col("epoch") + within) / F.col("passes"), F.lit(1.0))
-    kept = [c for c in documents.columns if c not in added]
-    return rows.select(*kept, "epoch", "block", "weight", place.alias("place"))
+    return rows.select(*[F.col("given")[c].alias(c) for c in kept], "epoch", "block", "weight", place.alias("place"))

@@ -39,6 +39,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+# Texts whose features are held at a time.
+SLICE_BYTES = 1 << 19
 # Rated texts that a model is fitted on, at most.
 SAMPLE = 20_000
 
@@ -66,7 +68,7 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _rated_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in text_slices(whole, 1)):
+    for batch in (part for whole in batches for part in text_slices(whole, 1, limit=SLICE_BYTES)):
         features = pa.array([f.tobytes() for f in _features(batch.column(1))], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), features], names=["grade", "features"])
 
@@ -99,8 +101,10 @@ def fit_grades(rated: DataFrame, grades: int, sample: int = SAMPLE, steps: int =
     uses = np.bincount(flat, minlength=FEATURES)
     known = uses >= max(2, len(grade) // 1000)
     first = np.concatenate([[0], np.cumsum([known[f].sum() for f in features])])
-    words, flat = np.unique(flat[known[flat]], return_inverse=True)
-    w, text = np.zeros(len(words)), np.repeat(np.arange(len(grade)), np.diff(first))
+    del rows, features
+    words, place = np.flatnonzero(known), np.cumsum(known, dtype=np.int32) - 1
+    flat = place[flat[known[flat]]]
+    w, text = np.zeros(len(words)), np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(first))
     # Adam on the mean log loss; weights shrink by ``sparsity``, which leaves those of rare chance words at 0.
     state = np.zeros((2, len(words) + grades - 1))
     for step in range(1, steps + 1):
@@ -134,16 +138,14 @@ def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)  # BUCKETS weights, 4 MB
 
-    @F.pandas_udf("expected_grade double, top_probability double")
-    def score(texts):
-        import pandas as pd
-
+    @F.arrow_udf("expected_grade double, top_probability double")
+    def score(texts: pa.Array) -> pa.Array:
         model, scores = shared.value, []
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-        for part in text_slices(batch, 0):
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), 0, limit=SLICE_BYTES):
             scores += [model.weights[f].sum(dtype=np.float64) for f in _features(part.column(0))]
-        at_most = model.at_most(np.array(scores))
-        return pd.DataFrame({"expected_grade": (1 - at_most).sum(axis=1), "top_probability": 1 - at_most[:, -1]})
+        at_most = model.at_most(np.array(scores, np.float64))
+        return pa.StructArray.from_arrays(
+            [pa.array((1 - at_most).sum(axis=1)), pa.array(1 - at_most[:, -1])], names=["expected_grade", "top_probability"])
 
     rest = [documents[c] for c in documents.columns if c not in ("expected_grade", "top_probability")]
     graded = documents.select(*rest, score(F.col("text").cast("string")).alias("_grades"))

@@ -28,6 +28,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 # An archive is closed when its records reach this size; one read covers about RANGE_BYTES.
 ARCHIVE_BYTES = 16 << 20
 RANGE_BYTES = 2 << 20
+# A task reads about so many bytes of archives.
+TASK_BYTES = 8 << 20
 
 RECORDS = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
@@ -110,16 +112,19 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 
     Of pages with equal html the one with the smallest page_id is stored, the
     others become revisits of it.  A null html is empty, and so its own group
-    of equal pages.  Rows without page_id are stored in full.
+    of equal pages.  Rows without page_id are stored in full, as are rows that
+    repeat the page_id and html of the first page.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
-    contents = rows.select("page_id", F.sha2("payload", 256).alias("content")).filter("page_id is not null")
+    rows = rows.withColumn("content", F.sha2("payload", 256))
+    contents = rows.select("page_id", "content").filter("page_id is not null")
     first = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"))
-    revisits = contents.join(first, "content").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    # An id may stand on several contents, each with a first page of its own.
+    revisits = contents.join(first, "content").filter("page_id > refers_to").distinct()
     # Spark's text writer ends every row with the line feed that is the comment of its archive.
     (
-        rows.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+        rows.join(revisits, ["page_id", "content"], "left").select("page_id", "url", "payload", "refers_to")
         .mapInArrow(_archives, "archive binary").select(F.col("archive").cast("string"))
         .write.option("maxRecordsPerFile", 1).text(folder)
     )
@@ -165,6 +170,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in ``folder``, as RECORDS.  A folder without archives gives no rows."""
-    paths = spark.read.format("binaryFile").load(folder).select("path")
-    ranges = paths.repartition(spark.sparkContext.defaultParallelism).mapInArrow(_ranges, "path string, offset bigint, length bigint")
-    return ranges.repartition(F.xxhash64("path", "offset")).mapInArrow(_records, RECORDS)
+    files = spark.read.format("binaryFile").load(folder)
+    tasks = (files.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1
+    ranges = files.select("path").repartition(tasks, "path").mapInArrow(_ranges, "path string, offset bigint, length bigint")
+    return ranges.repartition(tasks, F.xxhash64("path", "offset")).mapInArrow(_records, RECORDS)

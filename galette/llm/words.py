@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time; a block ends between two words, so long texts need no more memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -139,7 +139,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def text_slices(batch: pa.RecordBatch, *columns: int, limit: int = 1 << 22):
+def text_slices(batch: pa.RecordBatch, *columns: int, limit: int = 1 << 20):
     """Cut a batch into slices whose given text columns hold about ``limit`` bytes, one row at least."""
     sizes = sum(np.diff(text_bytes(batch.column(c))[1]) for c in columns)
     total, at = np.cumsum(sizes), 0
@@ -148,3 +148,5 @@ def text_slices(batch: pa.RecordBatch, *columns: int, limit: int = 1 << 22):
         upto = max(at + 1, int(np.searchsorted(total, before + limit, side="right")))
         yield batch.slice(at, upto - at)
         at = upto
+    # Workers live on between tasks; what this batch took goes back to the system.
+    pa.default_memory_pool().release_unused()
