@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galette.operators import catalog as cat
+from galette.operators import categories
 from galette.plans.common import job_output, run_cli, table, write_table
 from galette.sources import bindings as bd
 
@@ -46,6 +48,22 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_build_catalog(spark, tables_dir, job_output(spark, "build_catalog"))
 
 
+def run_categorize_images(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Job: the categories of every catalog image, and how many images each category has.
+
+    Outputs: catalog, image_categories and category_sizes.
+    """
+    found = categories.categorize_images(run_build_catalog(spark, tables_dir, out_dir), *_graph(spark, tables_dir))
+    found = write_table(found, f"{out_dir}/image_categories")
+    write_table(found.groupBy("category", "label").agg(F.count("*").alias("n_images")), f"{out_dir}/category_sizes")
+    return found
+
+
+def categorize_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categorising job: every catalog image with its pastry categories, narrow and broad."""
+    return run_categorize_images(spark, tables_dir, job_output(spark, "categorize_images"))
+
+
 def limit_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten catalog rows in column order, ranked."""
     return cat.limit_catalog(catalog(spark, tables_dir), 10)
@@ -85,7 +103,7 @@ def latest_record_per_image(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.latest_record_per_image(bd.read_bindings(table(spark, tables_dir, "query_results")))
 
 
-JOBS = {"build_catalog": run_build_catalog}
+JOBS = {"build_catalog": run_build_catalog, "categorize_images": run_categorize_images}
 
 if __name__ == "__main__":
     run_cli(JOBS)
@@ -188,6 +206,24 @@ SELECT item, image_url, country, file_name,
 FROM named
 """
 
+# Paths of one or more edges lead from an item to its categories: instance-of edges, then subclass-of edges.
+CATEGORIZE_IMAGES_SQL = _CANDIDATES + """,
+named AS (SELECT DISTINCT item, """ + _DECODED_BASENAME.format(url="image_url") + """ AS file_name FROM labelled),
+keys AS (
+  SELECT DISTINCT item, regexp_replace(file_name, '^(\\.*[^.].*)\\.[^.]*$', '\\1') AS image_id
+  FROM named WHERE NOT (strpos(file_name, '/') > 0 OR strpos(file_name, '\\') > 0 OR file_name IN ('.', '..'))
+),
+walks(item, node, predicate) AS (
+  SELECT DISTINCT k.item, t.object, t.predicate FROM keys k JOIN kg_triples t ON t.subject = k.item AND t.predicate IN ('P31', 'P279')
+  UNION
+  SELECT w.item, t.object, t.predicate FROM walks w JOIN kg_triples t ON t.subject = w.node
+  WHERE t.predicate = 'P279' OR (t.predicate = 'P31' AND w.predicate = 'P31')
+)
+SELECT DISTINCT k.image_id, w.node AS category, coalesce(l.label, w.node) AS label
+FROM keys k JOIN walks w USING (item) JOIN classes c ON c.item = w.node
+LEFT JOIN (SELECT DISTINCT entity, label FROM entity_labels WHERE lang = 'en') l ON l.entity = w.node
+"""
+
 LATEST_RECORD_PER_IMAGE_SQL = _BINDINGS + """,
 keyed AS (
   SELECT *, regexp_replace(""" + _DECODED_BASENAME.format(url="image_url") + """,
