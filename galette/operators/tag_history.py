@@ -61,9 +61,8 @@ def unified_votes(tag_events: DataFrame, spellings: DataFrame) -> DataFrame:
     return votes.select("user_id", "image_id", F.col("unified_tag").alias("tag")).distinct()
 
 
-def _summed_trust(votes: DataFrame, trust: DataFrame) -> DataFrame:
+def _summed_trust(weighed: DataFrame) -> DataFrame:
     """Per image and tag: the trust of those who gave it and of all taggers of the image."""
-    weighed = votes.join(trust, "user_id")
     tags = weighed.groupBy("image_id", "tag").agg(
         F.sum("trust").alias("given"), F.sum(F.when(F.col("is_first"), F.col("trust"))).alias("part"), F.count("*").alias("n_users")
     )
@@ -88,9 +87,10 @@ def agree_tags(votes: DataFrame, rounds: int = AGREEMENT_ROUNDS) -> tuple[DataFr
     trust = users.withColumn("trust", F.lit(1.0)).checkpoint()
     for _ in range(rounds):
         behind = (F.col("given") - F.col("trust")) / (F.col("present") - F.col("trust"))
-        shares = judged.join(_summed_trust(judged, trust), ["image_id", "tag"]).join(trust, "user_id").select("user_id", behind.alias("share"))
+        weighed = judged.join(trust, "user_id")
+        shares = weighed.join(_summed_trust(weighed), ["image_id", "tag"]).select("user_id", behind.alias("share"))
         renewed = shares.groupBy("user_id").agg(((1 + F.sum("share")) / (2 + F.count("*"))).alias("renewed"))
         # Users without a judged tag have (1 + 0) / (2 + 0).
         trust = users.join(renewed, "user_id", "left").select("user_id", F.coalesce("renewed", F.lit(0.5)).alias("trust")).checkpoint()
-    support = _summed_trust(votes, trust).select("image_id", "tag", "n_users", (F.col("given") / F.col("present")).alias("support"))
+    support = _summed_trust(votes.join(trust, "user_id")).select("image_id", "tag", "n_users", (F.col("given") / F.col("present")).alias("support"))
     return support, trust
