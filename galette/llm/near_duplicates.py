@@ -37,9 +37,11 @@ BAND_SLOTS = 5
 DEVIATIONS = 5.0
 # Before pairs are compared one by one, each class meets so many of the nearest speakers of its buckets.
 SPEAKERS = 4
-# Buckets of more members are compared in blocks of about so many shingles, held by one task at a time.
+# Buckets of more members are compared in blocks, two of which one task holds at a time.  A block has about
+# so many shingles and documents at most, as memory grows with the square of the documents.
 CROWDED = 64
 BLOCK_SHINGLES = 400_000
+BLOCK_DOCUMENTS = 1_500
 
 SKETCHES = "id bigint, n_shingles bigint, digest binary, bands array<bigint>, bits_0 bigint, bits_1 bigint"
 
@@ -107,71 +109,54 @@ def _similar(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1)], names=["a", "b"])
 
 
-class ShingleSets:
-    """Shingle sets of a block as one array of codes, with the rarest shingles of each set."""
+def documents_near_others(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The sets that share one of their rarest shingles with another set.
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets], np.int64)
-        self.first = np.concatenate([[0], np.cumsum(self.sizes)])
-        _, self.codes, self.uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-
-    def rarest(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """(shingle, set) of the rarest shingles of each set, by shingle; those of one set alone are left out.
-
-        Similar sets differ in few shingles, so they share one of so many of
-        their rarest, and sets that share none need no comparison.
-        """
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.lexsort((self.codes, self.uses[self.codes], owner))
-        place = np.arange(len(owner)) - self.first[owner]
-        order = order[(place <= self.sizes[owner] + (-percent * self.sizes[owner] // 100)) & (self.uses[self.codes[order]] > 1)]
-        order = order[np.argsort(self.codes[order], kind="stable")]
-        return self.codes[order], owner[order]
-
-    def shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The sizes of the intersections of pairs of sets, some pairs at a time."""
-        out, total = np.zeros(len(left), np.int64), np.cumsum(self.sizes[left] + self.sizes[right])
-        at = 0
-        while at < len(left):
-            upto = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + BLOCK_SHINGLES, side="right")))
-            sides = np.concatenate([left[at:upto], right[at:upto]])
-            sizes = self.sizes[sides]
-            pair = np.repeat(np.tile(np.arange(upto - at), 2), sizes)
-            codes = self.codes[np.arange(len(pair)) + np.repeat(self.first[sides] - (np.cumsum(sizes) - sizes), sizes)]
-            keys = np.sort(pair * len(self.uses) + codes)
-            out[at:upto] = np.bincount(keys[1:][keys[1:] == keys[:-1]] // len(self.uses), minlength=upto - at)
-            at = upto
-        return out
+    Similar sets differ in few shingles, so they have one of so many of their
+    rarest in common; a set without a partner there has no similar one.
+    """
+    sizes = np.array([len(s) for s in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((code, uses[code], owner))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = order[place <= sizes[owner] + (-percent * sizes[owner] // 100)]
+    shared = np.bincount(code[order], minlength=len(uses)) > 1
+    return np.unique(owner[order][shared[code[order]]])
 
 
 def _linked_in_block(block: pa.Table, size: int, percent: int) -> pa.Table:
-    """Links that join the components of a block of documents."""
+    """Links that join the components of a block of documents, from the sizes of all intersections."""
     block = block.combine_chunks()
-    ids, component = block["id"].to_numpy(), block["component"].to_numpy().copy()
+    ids, component = block["id"].to_numpy(), block["component"].to_numpy()
     sets = [s for batch in block.select(["text"]).to_batches() for part in text_slices(batch, 0)
             for s in shingle_sets(part.column(0), size)]
-    known = ShingleSets(sets)
-    lengths = known.sizes
-    shingle, holder = known.rarest(percent)
+    # Most short texts share no rare shingle with another one and need no comparison.
+    near = documents_near_others(sets, percent)
+    ids, component, sets = ids[near], component[near], [sets[i] for i in near]
+    if not sets:
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    lengths = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    _, code, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, code = owner[uses[code] > 1], code[uses[code] > 1]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], np.unique(code[order], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, 4096):
+        a, b = np.searchsorted(code, [low, low + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], code[a:b] - low] = 1
+        shared += has @ has.T
+    joined = lengths[:, None] + lengths[None, :] - shared
+    linked = (100 * shared >= percent * joined) & (component[:, None] < component[None, :])
     parent: dict[int, int] = {}
-    out: list[tuple[int, int]] = []
-    # Holders of a shingle meet at growing distance in its list; what is linked by then is left out.
-    for step in range(1, len(holder)):
-        near = np.flatnonzero(shingle[step:] == shingle[:-step])
-        if not len(near):
-            break
-        i, j = holder[near], holder[near + step]
-        likely = (component[i] != component[j]) & (100 * np.minimum(lengths[i], lengths[j]) >= percent * np.maximum(lengths[i], lengths[j]))
-        i, j = np.unique(np.stack([i[likely], j[likely]]), axis=1)
-        shared = known.shared(i, j)
-        linked = 100 * shared >= percent * (lengths[i] + lengths[j] - shared)
-        for x, y in zip(i[linked], j[linked]):
-            a, b = find_root(parent, int(component[x])), find_root(parent, int(component[y]))
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-                out.append((int(ids[x]), int(ids[y])))
-        if linked.any():
-            component = np.array([find_root(parent, int(c)) for c in component])
+    out = []
+    for i, j in zip(*np.nonzero(linked)):
+        a, b = find_root(parent, int(component[i])), find_root(parent, int(component[j]))
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            out.append((int(ids[i]), int(ids[j])))
     a, b = np.array(out, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
@@ -237,7 +222,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     placed = placed.join(component, "id", "left").withColumn("component", F.coalesce("joined", "id")).drop("joined")
     mixed = placed.groupBy("bucket").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"),
     ).filter("lo < hi")
     placed = placed.join(mixed.drop("lo", "hi"), "bucket").checkpoint()
     # Whatever a bucket still holds in different components is compared exhaustively:
