@@ -20,6 +20,7 @@ from galette.sources import sidecars as sc
 from galette.streaming import favorites as sfav
 from galette.streaming import images as simg
 from galette.streaming import tags as stags
+from galette.streaming import trends
 from tests.images import png_bytes, tiff_exif
 
 T0 = dt.datetime(2024, 5, 1, 8, 0, 0)
@@ -74,6 +75,29 @@ def test_tag_counts_stream_survives_a_restart(spark, tmp_path, compact_after):
         assert os.path.isdir(os.path.join(out, "counts_log_snapshots"))
 
 
+@pytest.mark.parametrize("compact_after", [None, 2])
+def test_trending_tags_survive_a_restart(spark, tmp_path, compact_after):
+    rows = _tag_rows()
+    rows.append((1, 1, "old", "old", T0 - dt.timedelta(days=70), rows[-1][5]))  # arrives last
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    opts = {"max_files_per_trigger": 1, "compact_after": compact_after}
+    _write_files(spark, rows[:150], schemas.TAG_EVENTS, src, 0, 2)
+    trends.run_stream_trending_tags(spark, src, out, ckpt, **opts)
+    _write_files(spark, rows[150:], schemas.TAG_EVENTS, src, 2, 2)
+    got = {r.tag: (r.score, r.last_at) for r in trends.run_stream_trending_tags(spark, src, out, ckpt, **opts).collect()}
+    single = {(r[0], r[3], r[4]) for r in rows if r[3] is not None}
+    newest = max(at for _, _, at in single)
+    want = {}
+    for _, tag, at in single:
+        want.setdefault(tag, []).append(at)
+    assert set(got) == set(want)
+    for tag, times in want.items():
+        assert got[tag][0] == pytest.approx(sum(0.5 ** ((newest - at) / dt.timedelta(days=7)) for at in times))
+        assert got[tag][1] == max(times)
+    best = spark.read.parquet(f"{out}/trending").filter("batch_id = 3").orderBy("score").collect()
+    assert [r.tag for r in best] == sorted(want, key=lambda tag: got[tag][0])[-10:]
+
+
 def test_tag_counts_keep_events_that_arrive_hours_behind(spark, tmp_path):
     late, now = T0, T0 + dt.timedelta(hours=5)
     rows = [
