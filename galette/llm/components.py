@@ -1,8 +1,9 @@
 """Connected components of a graph of links too large for one machine.
 
-Tasks first reduce their own links with union-find, which leaves one link per
-node and task.  Rounds of large-star and small-star steps (each a grouped
-minimum and a join) then pull every node to the smallest id of its component.
+Links are dealt to as few tasks as can hold them, and each task reduces its own
+with union-find, which leaves one link per node and task.  Unless one task held
+them all, rounds of large-star and small-star steps (each a grouped minimum and
+a join) then pull every node to the smallest id of its component.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINKS = "node bigint, parent bigint"
+# Links that one task holds at a time, about 100 MB as Python numbers.
+TASK_LINKS = 250_000
 
 
 def find_root(parent: dict[int, int], x: int) -> int:
@@ -39,6 +42,12 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["node", "parent"])
 
 
+def _union_find_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same over all links of the task."""
+    if held := list(batches):
+        yield from _union_find(pa.Table.from_batches(held).combine_chunks().to_batches())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = links.union(links.select("parent", "node"))
@@ -64,15 +73,17 @@ def _is_settled(links: DataFrame) -> bool:
     return ends.groupBy("id").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).filter("up > 1 or (up > 0 and down > 0)").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(node, component) of every node in ``links`` (two bigint columns), component its smallest node.
 
     Self-links and nulls say nothing and are ignored, as are repeated links;
     no links give an empty table.
     """
     pairs = links.toDF("a", "b").filter("a <> b")
-    links = pairs.mapInArrow(_union_find, LINKS).distinct().checkpoint()
-    while not _is_settled(links):
+    links = pairs.mapInArrow(_union_find, LINKS).checkpoint()
+    tasks = links.count() // task_links + 1
+    links = links.repartition(tasks).mapInArrow(_union_find_of_task, LINKS).checkpoint()
+    while tasks > 1 and not _is_settled(links):
         links = _small_star(_large_star(links)).checkpoint()
     roots = links.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
     return links.select("node", F.col("parent").alias("component")).union(roots)
