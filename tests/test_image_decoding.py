@@ -127,3 +127,14 @@ def test_other_formats_and_the_queries_on_them(spark, tmp_path):
     assert bytes(decoded["bitmap.png"].data) == bytes(decoded["plain.png"].data) == px.tobytes()
     assert decoded["junk.jpg"].data is None and decoded["junk.jpg"].width is None
     assert [(r.file_name, r.reason) for r in annotate.quarantine_images(spark, folder).collect()] == [("junk.jpg", "undecodable")]
+
+
+def test_a_task_reads_many_small_files_in_small_batches(spark, tmp_path):
+    for k in range(200):
+        (tmp_path / f"{k}.png").write_bytes(png_bytes(np.full((2, 2, 3), k, np.uint8)))
+    before = {key: spark.conf.get(key) for key in src.SMALL_FILES}
+    with src.small_files(spark):
+        rasters = src.image_folder_rasters(spark, str(tmp_path))
+        assert rasters.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert rasters.filter("width = 2").count() == 200
+    assert {key: spark.conf.get(key) for key in src.SMALL_FILES} == before
