@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from galette.operators.agreement import summed_trust
 from galette.operators.tags import submissions
 
 SESSION_GAP_MINUTES = 30
@@ -61,36 +62,22 @@ def unified_votes(tag_events: DataFrame, spellings: DataFrame) -> DataFrame:
     return votes.select("user_id", "image_id", F.col("unified_tag").alias("tag")).distinct()
 
 
-def _summed_trust(weighed: DataFrame) -> DataFrame:
-    """Per image and tag: the trust of those who gave it and of all taggers of the image."""
-    tags = weighed.groupBy("image_id", "tag").agg(
-        F.sum("trust").alias("given"), F.sum(F.when(F.col("is_first"), F.col("trust"))).alias("part"), F.count("*").alias("n_users")
-    )
-    images = tags.groupBy("image_id").agg(F.sum("part").alias("present"))
-    return tags.join(images, "image_id").drop("part")
-
-
 def agree_tags(votes: DataFrame, rounds: int = AGREEMENT_ROUNDS) -> tuple[DataFrame, DataFrame]:
     """How well the tags of each image are supported, and how much each user is trusted.
 
-    ``votes`` are distinct (user_id, image_id, tag) rows, read in every round.
-    A user is trusted by how much of the other taggers' trust stands behind the
-    tags the user gave.  Returns (image_id, tag, n_users, support) and (user_id, trust).
+    ``votes`` are distinct (user_id, image_id, tag) rows.  A user is trusted by
+    how much of the other taggers' trust stands behind the tags the user gave.
+    Returns (image_id, tag, n_users, support) and (user_id, trust).
     """
-    # One tag of each user and image stands for the user's presence.
-    presence = votes.groupBy("user_id", "image_id").agg(F.min("tag").alias("first_tag"))
-    votes = votes.join(presence, ["user_id", "image_id"]).select("user_id", "image_id", "tag", (F.col("tag") == F.col("first_tag")).alias("is_first"))
-    taggers = votes.groupBy("image_id").agg(F.count_if("is_first").alias("n_taggers"))
-    votes = votes.join(taggers, "image_id").checkpoint()
-    judged = votes.filter("n_taggers > 1")
-    users = votes.select("user_id").distinct()
-    trust = users.withColumn("trust", F.lit(1.0)).checkpoint()
-    for _ in range(rounds):
-        behind = (F.col("given") - F.col("trust")) / (F.col("present") - F.col("trust"))
-        weighed = judged.join(trust, "user_id")
-        shares = weighed.join(_summed_trust(weighed), ["image_id", "tag"]).select("user_id", behind.alias("share"))
-        renewed = shares.groupBy("user_id").agg(((1 + F.sum("share")) / (2 + F.count("*"))).alias("renewed"))
-        # Users without a judged tag have (1 + 0) / (2 + 0).
-        trust = users.join(renewed, "user_id", "left").select("user_id", F.coalesce("renewed", F.lit(0.5)).alias("trust")).checkpoint()
-    support = _summed_trust(votes.join(trust, "user_id")).select("image_id", "tag", "n_users", (F.col("given") / F.col("present")).alias("support"))
-    return support, trust
+    votes = votes.dropna(subset=["user_id", "image_id", "tag"])
+    # Numbers stand for tags and images while trust is added up; an image has that of one of its tags, plus one.
+    tags = votes.groupBy("image_id", "tag").agg(F.count("*").alias("n_users"))
+    tags = tags.withColumn("tag_key", F.monotonically_increasing_id() * 2).checkpoint()
+    images = tags.groupBy("image_id").agg((F.min("tag_key") + 1).alias("image_key"))
+    tags = tags.join(images, "image_id")
+    numbered = votes.join(tags, ["image_id", "tag"]).select("user_id", "tag_key", "image_key")
+    behind, trust = summed_trust(numbered, rounds)
+    given = behind.select(F.col("key").alias("tag_key"), F.col("total").alias("given"))
+    present = behind.select(F.col("key").alias("image_key"), F.col("total").alias("present"))
+    support = tags.join(given, "tag_key").join(present, "image_key")
+    return support.select("image_id", "tag", "n_users", (F.col("given") / F.col("present")).alias("support")), trust

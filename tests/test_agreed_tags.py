@@ -6,9 +6,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from galette import schemas
+from galette.operators import agreement
 from galette.operators import tag_history as th
 
 
@@ -40,6 +42,15 @@ def test_support_and_trust_match_a_plain_loop(spark):
     assert {(r.image_id, r.tag): r.support for r in rows} == pytest.approx({key: s for key, (_, s) in want.items()})
 
 
+def test_a_round_sends_one_number_for_each_tag_and_image(spark):
+    votes = spark.range(3000).selectExpr("id AS user_id", "id % 2 * 2 AS tag_key", "1L AS image_key")
+    blocks = agreement._vote_blocks(votes, 2).collect()
+    trust = [(block, ("trust", 0, np.ones(len(held["users"])))) for block, (_, _, held) in blocks]
+    sent = [sums for _, (_, _, sums) in agreement._send_sums(blocks + trust)]
+    # Two blocks, each with two tags of one image, whatever the number of users.
+    assert sum(map(len, sent)) == 6 and sum(map(sum, sent)) == 6000
+
+
 def test_sittings_cross_midnight_and_whole_days(spark):
     start = dt.datetime(2024, 3, 1, 22, 0)
     minutes = [*range(0, 3000, 30), 3001, 3032]  # two days without a pause of more than 30 minutes, then one of 31
