@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from galette.operators import recommend
 from galette.operators import suggest
 from galette.operators import taste_factors as tf
 from galette.plans import suggestions
@@ -96,3 +97,13 @@ def test_suggestions_with_few_or_no_tagged_images(spark):
 
 def test_suggestions_match_their_sql(spark, odd_dir):
     assert_same(suggestions.suggest_tags(spark, odd_dir), duckdb_over(odd_dir), suggestions.SUGGEST_TAGS_SQL)
+
+
+def test_sets_of_traits_below_a_full_list_are_left_out(spark):
+    """User 1 finds enough images that share two traits; user 2 reaches further and needs every set."""
+    sets = [["a"], ["b"], ["a", "b"], ["a", "b", "c"]]
+    wanted = spark.createDataFrame([(user, reach, s) for user, reach in ((1, 11), (2, 20)) for s in sets], "user_id long, reach long, traits array<string>")
+    lengths = [(["a"], 19), (["a", "b"], 12), (["a", "b", "c"], 3)]
+    lists = spark.createDataFrame([(s, place) for s, n in lengths for place in range(1, n + 1)], "traits array<string>, place int")
+    left = recommend._needed_sets(wanted, lists, 10).collect()
+    assert sorted((r.user_id, r.traits) for r in left) == sorted([(1, s) for s in sets[2:]] + [(2, s) for s in sets])
