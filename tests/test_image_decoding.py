@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 
 from galette import schemas
+from galette.functions.palette import dominant_colors
 from galette.operators import images as img
 from galette.plans import annotate
 from galette.session import scratch_dir
@@ -42,6 +43,25 @@ def test_png_files_of_every_kind(spark):
     assert np.array_equal(pixels(rows["palette.jpg"]), palette[index])
 
 
+def test_small_files_are_decoded_together(spark, tmp_path):
+    made = {f"{n}.png": RNG.integers(0, 256, size=(n % 23 + 1, n % 13 + 1, (1, 3, 3, 4)[n % 4]), dtype=np.uint8) for n in range(300)}
+    contents = {name: png_bytes(px, filter_type=[4, 3, 2, 1, 0]) for name, px in made.items()}
+    files = spark.createDataFrame([(n, n, c) for n, c in contents.items()], "file_name string, image_id string, content binary")
+    apart = {name: dominant_colors(px) if px.shape[2] == 3 and px.shape[0] * px.shape[1] >= 4 else None for name, px in made.items()}
+    reasons = {name: "not_rgb" if px.shape[2] != 3 else "too_few_pixels" if apart[name] is None else None for name, px in made.items()}
+    for wanted in ({"palette": False}, {"palette": True}, {"pixels": True}):
+        folder = tmp_path / "-".join(wanted) / str(wanted.get("palette"))
+        rows = {r.file_name: r for r in img.analyze_images(files, str(folder), **wanted).collect()}
+        assert len(list((folder / "staged_images").glob("*.sheet"))) < len(made) / 3
+        assert not list((folder / "staged_images").glob("*.img"))
+        assert {n: (r.height, r.width, r.n_channels) for n, r in rows.items()} == {n: px.shape for n, px in made.items()}
+        assert {n: r.reason for n, r in rows.items()} == reasons
+        if wanted != {"palette": False}:
+            assert {n: r.colors for n, r in rows.items()} == apart
+        if "pixels" in wanted:
+            assert all(np.array_equal(pixels(rows[n]), px) for n, px in made.items())
+
+
 def test_files_that_do_not_decode(spark):
     chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
     header = struct.pack(">IIBBBBB", 100_000, 100_000, 8, 2, 0, 0, 0)
